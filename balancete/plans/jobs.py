@@ -333,3 +333,167 @@ def consolidate_expenses(spark: SparkSession, root: str) -> DataFrame:
     """The quarterly ETL from downloaded archives: unpack, decode, parse, filter, clean, enrich."""
     records = archives.landed_records(_parsed(spark, root))
     return ledger_ops.consolidated_view(etl.consolidate_records(records, _registry(spark, root)))
+
+
+# ------------------------------------------------------------------ stage CSV and star schema
+
+def _export(spark: SparkSession, root: str) -> str:
+    from ..sources import stage_csv
+    from .sizing import work_dir
+
+    stage_dir = work_dir(spark, "stage_csv")
+    stage_csv.export_stage_csv(_enriched(spark, root), stage_dir)
+    return stage_dir
+
+
+def export_consolidated_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the consolidated stage CSV; returns its records read back as text."""
+    from ..sources import stage_csv
+
+    stage_dir = _export(spark, root)
+    return stage_csv.read_stage_text(spark, stage_csv.latest_version(spark, stage_dir))
+
+
+def stage_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stage CSV, then read it back as typed consolidated rows."""
+    from ..sources import stage_csv
+
+    stage_dir = _export(spark, root)
+    return stage_csv.read_stage_typed(spark, stage_csv.latest_version(spark, stage_dir))
+
+
+WAREHOUSE_DATABASE = "balancete_warehouse"
+
+
+def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the dimension, fact and statistics tables; one row per table with rows loaded."""
+    from . import warehouse
+    from .sizing import work_dir
+
+    enriched = _enriched(spark, root)
+    return warehouse.load_star_schema(
+        ledger_ops.dimension_rows(enriched), ledger_ops.fact_rows(enriched),
+        reports.expense_stats(ledger_ops.consolidated_view(enriched)),
+        WAREHOUSE_DATABASE, work_dir(spark, "warehouse"))
+
+
+LATE_CUTOFF = "2025-01-01 00:00:00"
+
+
+def merge_late_filings(spark: SparkSession, root: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
+    """Facts loaded before ``cutoff`` as the stored table, then late filings merged in."""
+    import uuid
+
+    from . import warehouse
+    from .sizing import work_dir
+
+    lines = tables.ledger_lines(spark, root)
+    reg = _registry(spark, root)
+    before = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
+    base = ledger_ops.fact_rows(etl.consolidate_lines(lines.filter(before), reg))
+    late = ledger_ops.fact_rows(etl.consolidate_lines(lines.filter(~before), reg))
+    table = f"default.fact_expenses_{uuid.uuid4().hex[:12]}"
+    warehouse.create_fact_table(spark, table, work_dir(spark, "facts"), base)
+    warehouse.merge_late_filings(table, late)
+    return spark.table(table).select(*warehouse.FACT_COLUMNS)
+
+
+def upsert_registry_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Operator dimension built from last year's snapshot, then upserted with the current registry."""
+    import uuid
+
+    from . import warehouse
+    from .sizing import work_dir
+
+    table = f"default.operator_dimension_{uuid.uuid4().hex[:12]}"
+    warehouse.create_registry_dimension(spark, table, work_dir(spark, "dimension"), _previous_registry(spark, root))
+    warehouse.upsert_registry_dimension(table, _registry(spark, root))
+    return spark.table(table)
+
+
+# ------------------------------------------------------------------ streaming and restartable ingestion
+
+def stream_consolidate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate ledger lines as a stream into a file sink; returns the sink's rows."""
+    from ..streaming import ledger_stream
+    from .sizing import work_dir
+
+    lines = tables.read_table_stream(spark, root, tables.LEDGER_LINES)
+    out = work_dir(spark, "stream_lines")
+    q = ledger_stream.consolidate_stream(lines, _registry(spark, root), f"{out}/sink", f"{out}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{out}/sink")
+
+
+def stream_period_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Running totals per operator and quarter kept by a stateful stream; returns the keyed table."""
+    from ..streaming import ledger_stream
+    from .sizing import work_dir
+
+    lines = tables.read_table_stream(spark, root, tables.LEDGER_LINES)
+    out = work_dir(spark, "stream_totals")
+    q = ledger_stream.period_totals_stream(lines, _registry(spark, root), f"{out}/updates", f"{out}/checkpoint")
+    q.awaitTermination()
+    return ledger_stream.latest_totals(spark, f"{out}/updates")
+
+
+def stream_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Watch the raw area as a stream and consolidate each readable archive once."""
+    from ..streaming import ledger_stream
+    from .sizing import work_dir
+
+    raw = tables.read_table_stream(spark, root, tables.RAW_ZONE)
+    out = work_dir(spark, "stream_archives")
+    q = ledger_stream.archive_stream(raw, _registry(spark, root), f"{out}/sink", f"{out}/checkpoint")
+    q.awaitTermination()
+    return ledger_stream.archive_stream_rows(spark, f"{out}/sink")
+
+
+def resume_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidate all chosen archives with per-group commits; returns the committed table."""
+    from ..streaming import incremental
+    from .sizing import work_dir
+
+    return incremental.resume_consolidation(
+        tables.raw_zone(spark, root), _registry(spark, root), work_dir(spark, "resume"))
+
+
+def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental run over the raw area as it is now; returns the table after the run."""
+    from ..streaming import incremental
+    from .sizing import work_dir
+
+    return incremental.incremental_ingest(
+        tables.raw_zone(spark, root), _registry(spark, root), work_dir(spark, "incremental"))
+
+
+def refresh_all(spark: SparkSession, root: str) -> DataFrame:
+    """The whole chain: manifest, registry, consolidation, statistics, star-schema load, reports.
+
+    Returns one row per step with the rows it produced.
+    """
+    manifest = archive_manifest(spark, root).count()
+    reg = _registry(spark, root)
+    enriched = etl.consolidate_lines(tables.ledger_lines(spark, root), reg)
+    from ..sources import stage_csv
+    from . import warehouse
+    from .sizing import durable, work_dir
+
+    enriched = durable(enriched)
+    stage_csv.export_stage_csv(enriched, work_dir(spark, "stage_csv"))
+    consolidated = ledger_ops.consolidated_view(enriched)
+    stats = reports.expense_stats(consolidated)
+    facts, dim = ledger_ops.fact_rows(enriched), ledger_ops.dimension_rows(enriched)
+    loaded = {r["table_name"]: r["rows"] for r in warehouse.load_star_schema(
+        dim, facts, stats, WAREHOUSE_DATABASE, work_dir(spark, "warehouse")).collect()}
+    steps = [
+        ("archive_manifest", manifest),
+        ("build_registry", reg.count()),
+        ("consolidate_landed_lines", loaded["despesas"]),
+        ("expense_stats", loaded["despesas_agregadas"]),
+        ("dimension_operators", loaded["operadoras"]),
+        ("top_growth", reports.top_growth(facts, dim).count()),
+        ("top_regions", reports.top_regions(facts, dim).count()),
+        ("count_above_average", reports.count_above_average(facts).count()),
+    ]
+    return spark.createDataFrame(steps, "step string, rows bigint")

@@ -54,6 +54,14 @@ def archive_candidates(raw_zone: DataFrame) -> DataFrame:
     )
 
 
+def with_folder_period(files: DataFrame) -> DataFrame:
+    """Add ``folder`` (path without its last piece), ``ano`` and ``trimestre`` to a file listing."""
+    folder = F.regexp_extract("archive_path", r"^(.*)/[^/]*$", 1)
+    name = F.element_at(F.split(folder, "/"), -1)
+    return files.withColumn("folder", folder).withColumn("ano", folder_year(name)).withColumn(
+        "trimestre", folder_period(name))
+
+
 def select_archives(raw_zone: DataFrame) -> DataFrame:
     """One archive per download folder: the folder's smallest ZIP path.
 
@@ -155,27 +163,35 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return cols.mapInArrow(_unpack_batches, PARSED_SCHEMA)
 
 
-def landed_records(parsed: DataFrame) -> DataFrame:
+def is_landed(parsed: DataFrame) -> F.Column:
+    """Data records of members that have the required columns and fit their header."""
+    return (F.col("kind") == "record") & F.col("has_required") & (F.col("n_fields") <= F.col("header_fields"))
+
+
+def landed_records(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The landing table: data records of members that have the required columns.
 
     Records with more fields than the header are dropped; shorter ones were
     padded with nulls when parsed.
     """
-    return parsed.filter(
-        (F.col("kind") == "record") & F.col("has_required") & (F.col("n_fields") <= F.col("header_fields"))
-    ).select(
+    return parsed.filter(is_landed(parsed)).select(
         "archive_path", "member", "record_no", "ano", "trimestre",
-        "data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final",
+        "data", "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final", *extra,
+    )
+
+
+def reject_reason(parsed: DataFrame) -> F.Column:
+    """Quarantine reason of a parsed row, or null when the row is not a reject."""
+    return (
+        F.when(F.col("kind") == "unreadable", F.lit("unreadable_archive"))
+        .when((F.col("kind") == "member") & ~F.col("has_required"), F.lit("missing_columns"))
     )
 
 
 def rejects(parsed: DataFrame) -> DataFrame:
     """Quarantine list: unreadable archives and CSV members lacking required columns."""
-    unreadable = parsed.filter(F.col("kind") == "unreadable").select(
-        "archive_path", F.lit(None).cast("string").alias("member"), F.lit("unreadable_archive").alias("reason"))
-    missing = parsed.filter((F.col("kind") == "member") & ~F.col("has_required")).select(
-        "archive_path", "member", F.lit("missing_columns").alias("reason"))
-    return unreadable.unionByName(missing)
+    reason = reject_reason(parsed)
+    return parsed.filter(reason.isNotNull()).select("archive_path", "member", reason.alias("reason"))
 
 
 def member_inventory(parsed: DataFrame) -> DataFrame:
