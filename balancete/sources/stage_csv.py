@@ -93,8 +93,9 @@ def latest_version(spark: SparkSession, stage_dir: str) -> str:
 def read_stage_text(spark: SparkSession, path: str) -> DataFrame:
     """The written records as text, without type conversion; empty fields read as ''."""
     schema = ", ".join(f"{c} string" for c in STAGE_COLUMNS)
-    # A null marker that never occurs in the file keeps empty fields as ''.
-    return spark.read.schema(schema).options(**_READ_OPTIONS).option("nullValue", "\u0000").csv(path)
+    df = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    # A CSV field is text: the reader's null for an empty field is the empty string here.
+    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in STAGE_COLUMNS])
 
 
 def read_stage_typed(spark: SparkSession, path: str) -> DataFrame:
