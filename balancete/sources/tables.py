@@ -43,9 +43,13 @@ def listing_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LISTING_PAGES)
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream an input table: new Parquet files named ``<name>*.parquet`` in ``root``, oldest first."""
-    schema = read_table(spark, root, name).schema
+def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                      schema=None) -> DataFrame:
+    """Stream an input table: new Parquet files named ``<name>*.parquet`` in ``root``, oldest first.
+
+    Without ``schema`` it is taken from the existing ``<root>/<name>.parquet``.
+    """
+    schema = schema or read_table(spark, root, name).schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}*.parquet")
               .option("latestFirst", "false"))

@@ -26,6 +26,10 @@ from ..operators import ledger
 from ..plans import etl
 from ..sources import archives
 
+DATA_SCHEMA = (
+    "reg_ans string, cnpj string, razao_social string, uf string, modalidade string, trimestre string, "
+    "ano int, valor_despesa decimal(18,2), descricao string, folder string, archive_path string, attempt string"
+)
 LOG_SCHEMA = (
     "folder string, archive_path string, modified_at timestamp, length bigint, attempt string, committed_at timestamp"
 )
@@ -100,17 +104,18 @@ def resume_consolidation(raw_zone: DataFrame, registry_df: DataFrame, table: str
     return committed_rows(spark, table)
 
 
-def committed_rows(spark: SparkSession, table: str) -> DataFrame:
-    """Rows of the first committed attempt of every archive."""
-    log = commits(spark, table)
-    first = log.groupBy("archive_path").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+def _attempt_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Every written attempt's rows, committed or not (empty before the first write)."""
     try:
-        data = spark.read.parquet(_data_path(table))
+        return spark.read.schema(DATA_SCHEMA).parquet(_data_path(table))
     except AnalysisException:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {t}" for c, t in zip(ledger.CONSOLIDATED_COLUMNS, (
-                "string", "string", "string", "string", "string", "string", "int", "decimal(18,2)", "string")))
-        )
+        return spark.createDataFrame([], DATA_SCHEMA)
+
+
+def committed_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of the first committed attempt of every archive."""
+    first = commits(spark, table).groupBy("archive_path").agg(F.min_by("attempt", "committed_at").alias("attempt"))
+    data = _attempt_rows(spark, table)
     return data.join(first, ["archive_path", "attempt"], "left_semi").select(*ledger.CONSOLIDATED_COLUMNS)
 
 
@@ -140,5 +145,5 @@ def incremental_ingest(raw_zone_now: DataFrame, registry_df: DataFrame, table: s
 def current_rows(spark: SparkSession, table: str) -> DataFrame:
     """Rows of each folder's latest commit."""
     latest = commits(spark, table).groupBy("folder").agg(F.max_by("attempt", "committed_at").alias("attempt"))
-    data = spark.read.parquet(_data_path(table))
+    data = _attempt_rows(spark, table)
     return data.join(latest, ["folder", "attempt"], "left_semi").select(*ledger.CONSOLIDATED_COLUMNS)
