@@ -118,10 +118,8 @@ def dimension_rows(consolidated: DataFrame) -> DataFrame:
     """One operator row per distinct ``reg_ans`` found in the consolidated lines.
 
     A key's lines all carry the same attributes (they come from one registry
-    row), so any line's values stand for the key. Null keys form one row.
-    The aggregation is partial per task, so a hot key costs one row per task.
+    row), so the distinct (key, attributes) pairs are one row per key. Null
+    keys form one row. The distinct is a hash aggregation, partial per task, so
+    a hot key costs one row per task.
     """
-    attrs = F.any_value(F.struct("cnpj", "razao_social", "uf", "modalidade")).alias("a")
-    return consolidated.groupBy("reg_ans").agg(attrs).select(
-        "reg_ans", "a.cnpj", "a.razao_social", "a.uf", "a.modalidade"
-    )
+    return consolidated.select("reg_ans", "cnpj", "razao_social", "uf", "modalidade").distinct()

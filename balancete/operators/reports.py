@@ -34,6 +34,28 @@ def entity_period_totals(facts: DataFrame) -> DataFrame:
         _exact_sum("valor_despesa").alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
+def operator_periods(enriched: DataFrame) -> DataFrame:
+    """Per (reg_ans, trimestre): total, lines and the operator's attributes, in one aggregation.
+
+    A key's lines all carry the same attributes (one registry row), so adding
+    them to the grouping keys does not split groups; it keeps the aggregation
+    hash-based (numeric buffers only) instead of sort-based. Per-quarter totals
+    and the operator dimension are both projections of this small result.
+    """
+    return enriched.groupBy("reg_ans", "trimestre", "cnpj", "razao_social", "uf", "modalidade").agg(
+        _exact_sum("valor_despesa").alias("total"), F.count(F.lit(1)).alias("lines"))
+
+
+def totals_of(periods: DataFrame) -> DataFrame:
+    """Per-quarter totals (``reg_ans, trimestre, total, lines``) from :func:`operator_periods`."""
+    return periods.select("reg_ans", "trimestre", "total", "lines")
+
+
+def dimension_of(periods: DataFrame) -> DataFrame:
+    """The operator dimension from :func:`operator_periods`: one row per reg_ans."""
+    return periods.select("reg_ans", "cnpj", "razao_social", "uf", "modalidade").distinct()
+
+
 def period_means(totals: DataFrame) -> DataFrame:
     """Market mean of operator totals per quarter, over operators present in it."""
     return totals.groupBy("trimestre").agg(
@@ -66,38 +88,52 @@ def count_above_average(facts: DataFrame, min_periods: int = 2) -> DataFrame:
 
 # ---------------------------------------------------------------- growth
 
+def period_pair(totals: DataFrame, start: str, end: str) -> DataFrame:
+    """Per non-null operator: its ``start`` and ``end`` quarter totals (null where absent).
+
+    One conditional aggregation over the per-quarter totals, so both quarters
+    come from a single pass instead of a self-join.
+    """
+    t = totals.filter(F.col("reg_ans").isNotNull() & F.col("trimestre").isin(start, end))
+    return t.groupBy("reg_ans").agg(
+        F.sum(F.when(F.col("trimestre") == start, F.col("total"))).cast(TOTAL).alias("start_total"),
+        F.sum(F.when(F.col("trimestre") == end, F.col("total"))).cast(TOTAL).alias("end_total"),
+    )
+
+
 def growth_all_entities(totals: DataFrame, dim: DataFrame, start: str = "1T2025", end: str = "3T2025",
                         min_base: float = 1000) -> DataFrame:
     """Growth between two quarters for every operator with both totals and start total above ``min_base``."""
-    t = totals.filter(F.col("reg_ans").isNotNull())
-    s = t.filter(F.col("trimestre") == start).select("reg_ans", F.col("total").alias("valor_inicial"))
-    e = t.filter(F.col("trimestre") == end).select("reg_ans", F.col("total").alias("valor_final"))
+    pair = period_pair(totals, start, end).filter(
+        F.col("start_total").isNotNull() & F.col("end_total").isNotNull() & (F.col("start_total") > F.lit(min_base)))
     pct = F.round(
-        (F.col("valor_final").cast("double") - F.col("valor_inicial").cast("double"))
-        / F.col("valor_inicial").cast("double") * 100, 2)
-    paired = s.join(e, "reg_ans").filter(F.col("valor_inicial") > F.lit(min_base))
-    named = paired.join(dim.select("reg_ans", "razao_social"), "reg_ans")
-    return named.select("reg_ans", "razao_social", "valor_inicial", "valor_final", pct.alias("crescimento_pct"))
+        (F.col("end_total").cast("double") - F.col("start_total").cast("double"))
+        / F.col("start_total").cast("double") * 100, 2)
+    named = pair.join(dim.select("reg_ans", "razao_social"), "reg_ans")
+    return named.select("reg_ans", "razao_social", F.col("start_total").alias("valor_inicial"),
+                        F.col("end_total").alias("valor_final"), pct.alias("crescimento_pct"))
+
+
+def top_growth_from_totals(totals: DataFrame, dim: DataFrame, start: str = "1T2025", end: str = "3T2025",
+                           min_base: float = 1000, k: int = 5) -> DataFrame:
+    """Top ``k`` operators by percentage growth (ties by key), from per-quarter totals."""
+    g = growth_all_entities(totals, dim, start, end, min_base)
+    return g.orderBy(F.col("crescimento_pct").desc(), F.col("reg_ans")).limit(k).select(
+        "razao_social", "valor_inicial", "valor_final", "crescimento_pct")
 
 
 def top_growth(facts: DataFrame, dim: DataFrame, start: str = "1T2025", end: str = "3T2025",
                min_base: float = 1000, k: int = 5) -> DataFrame:
     """Top ``k`` operators by percentage growth from ``start`` to ``end`` (ties by key)."""
-    g = growth_all_entities(entity_period_totals(facts), dim, start, end, min_base)
-    return g.orderBy(F.col("crescimento_pct").desc(), F.col("reg_ans")).limit(k).select(
-        "razao_social", "valor_inicial", "valor_final", "crescimento_pct")
+    return top_growth_from_totals(entity_period_totals(facts), dim, start, end, min_base, k)
 
 
 def growth_dropouts(totals: DataFrame, start: str = "1T2025", end: str = "3T2025") -> DataFrame:
     """Operators with a total in exactly one of the two compared quarters."""
-    t = totals.filter(F.col("reg_ans").isNotNull())
-    s = t.filter(F.col("trimestre") == start).select("reg_ans", F.col("total").alias("start_total"))
-    e = t.filter(F.col("trimestre") == end).select("reg_ans", F.col("total").alias("end_total"))
-    j = s.join(e, "reg_ans", "full_outer")
     in_s, in_e = F.col("start_total").isNotNull(), F.col("end_total").isNotNull()
     # A present total is never null (sums of non-null amounts), so presence is non-nullness.
-    return j.filter(in_s != in_e).select("reg_ans", in_s.alias("in_start"), in_e.alias("in_end"),
-                                          "start_total", "end_total")
+    return period_pair(totals, start, end).filter(in_s != in_e).select(
+        "reg_ans", in_s.alias("in_start"), in_e.alias("in_end"), "start_total", "end_total")
 
 
 def top_growth_by_state(totals: DataFrame, dim: DataFrame, start: str = "1T2025", end: str = "3T2025",
@@ -125,17 +161,17 @@ def quarter_over_quarter_growth(totals: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- states and categories
 
-def _operator_states(facts: DataFrame, dim: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def _operator_states(totals: DataFrame, dim: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Operator-level totals (per ``by``) with the operator's state; 'ND' and null states dropped."""
-    per_op = facts.filter(F.col("reg_ans").isNotNull()).groupBy("reg_ans", *by).agg(
-        F.sum("valor_despesa").alias("total"), F.count(F.lit(1)).alias("lines"))
+    per_op = totals.filter(F.col("reg_ans").isNotNull()).groupBy("reg_ans", *by).agg(
+        F.sum("total").alias("total"), F.sum("lines").alias("lines"))
     states = dim.filter(F.col("reg_ans").isNotNull()).select("reg_ans", "uf")
     return per_op.join(states, "reg_ans").filter(F.col("uf") != NOT_AVAILABLE)
 
 
-def region_totals(facts: DataFrame, dim: DataFrame) -> DataFrame:
+def region_totals_from_totals(totals: DataFrame, dim: DataFrame) -> DataFrame:
     """Per state: total, mean per fact row and mean per distinct operator."""
-    j = _operator_states(facts, dim, ())
+    j = _operator_states(totals, dim, ())
     agg = j.groupBy("uf").agg(F.sum("total").alias("t"), F.sum("lines").alias("n"), F.count(F.lit(1)).alias("ops"))
     return agg.select(
         "uf", F.col("t").cast(TOTAL).alias("total_despesas"),
@@ -143,9 +179,19 @@ def region_totals(facts: DataFrame, dim: DataFrame) -> DataFrame:
         _ratio(F.col("t"), F.col("ops")).alias("media_por_operadora"))
 
 
+def region_totals(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per state: total, mean per fact row and mean per distinct operator."""
+    return region_totals_from_totals(entity_period_totals(facts), dim)
+
+
+def top_regions_from_totals(totals: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` states with the greatest total claim expenses (ties by state)."""
+    return region_totals_from_totals(totals, dim).orderBy(F.col("total_despesas").desc(), F.col("uf")).limit(k)
+
+
 def top_regions(facts: DataFrame, dim: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` states with the greatest total claim expenses (ties by state)."""
-    return region_totals(facts, dim).orderBy(F.col("total_despesas").desc(), F.col("uf")).limit(k)
+    return top_regions_from_totals(entity_period_totals(facts), dim, k)
 
 
 def region_report_formatted(regions: DataFrame) -> DataFrame:
@@ -156,7 +202,12 @@ def region_report_formatted(regions: DataFrame) -> DataFrame:
 
 def state_period_totals(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Per state and quarter: total and distinct operators."""
-    j = _operator_states(facts, dim, ("trimestre",))
+    return state_period_totals_from_totals(entity_period_totals(facts), dim)
+
+
+def state_period_totals_from_totals(totals: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per state and quarter: total and distinct operators, from per-quarter totals."""
+    j = _operator_states(totals, dim, ("trimestre",))
     return j.groupBy("uf", "trimestre").agg(
         F.sum("total").cast(TOTAL).alias("total_despesas"), F.count(F.lit(1)).alias("operators"))
 

@@ -38,9 +38,16 @@ def _facts(spark: SparkSession, root: str) -> DataFrame:
     return ledger_ops.fact_rows(_enriched(spark, root))
 
 
-def _facts_and_dim(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    enriched = _enriched(spark, root)
-    return ledger_ops.fact_rows(enriched), ledger_ops.dimension_rows(enriched)
+def _totals_and_dim(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Per-quarter totals and the operator dimension, both from one aggregation of the lines.
+
+    The aggregate (operators x quarters rows) is checkpointed once, so reports
+    that need totals and the dimension read the ledger a single time.
+    """
+    from .sizing import durable
+
+    periods = durable(reports.operator_periods(_enriched(spark, root)))
+    return reports.totals_of(periods), reports.dimension_of(periods)
 
 
 def _totals(spark: SparkSession, root: str) -> DataFrame:
@@ -158,13 +165,14 @@ def count_above_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_growth(spark: SparkSession, root: str) -> DataFrame:
-    facts, dim = _facts_and_dim(spark, root)
-    return reports.top_growth(facts, dim)
+    """Top five operators by claim-expense growth from 1T2025 to 3T2025."""
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.top_growth_from_totals(totals, dim)
 
 
 def growth_all_entities(spark: SparkSession, root: str) -> DataFrame:
-    facts, dim = _facts_and_dim(spark, root)
-    return reports.growth_all_entities(reports.entity_period_totals(facts), dim)
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.growth_all_entities(totals, dim)
 
 
 def growth_dropouts(spark: SparkSession, root: str) -> DataFrame:
@@ -172,8 +180,8 @@ def growth_dropouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_growth_by_state(spark: SparkSession, root: str) -> DataFrame:
-    facts, dim = _facts_and_dim(spark, root)
-    return reports.top_growth_by_state(reports.entity_period_totals(facts), dim)
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.top_growth_by_state(totals, dim)
 
 
 def quarter_over_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -181,13 +189,14 @@ def quarter_over_quarter_growth(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_regions(spark: SparkSession, root: str) -> DataFrame:
-    facts, dim = _facts_and_dim(spark, root)
-    return reports.top_regions(facts, dim)
+    """Top five states by claim expenses, with mean per entry and per operator."""
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.top_regions_from_totals(totals, dim)
 
 
 def region_totals(spark: SparkSession, root: str) -> DataFrame:
-    facts, dim = _facts_and_dim(spark, root)
-    return reports.region_totals(facts, dim)
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.region_totals_from_totals(totals, dim)
 
 
 def region_report_formatted(spark: SparkSession, root: str) -> DataFrame:
@@ -195,8 +204,8 @@ def region_report_formatted(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_period_totals(spark: SparkSession, root: str) -> DataFrame:
-    facts, dim = _facts_and_dim(spark, root)
-    return reports.state_period_totals(facts, dim)
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.state_period_totals_from_totals(totals, dim)
 
 
 def category_period_totals(spark: SparkSession, root: str) -> DataFrame:
