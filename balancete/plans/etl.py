@@ -19,7 +19,7 @@ from ..operators import ledger, registry
 from ..operators.listings import REGISTRY_PAGE_URL, first_data_link
 from ..sources import archives, csvfiles
 from ..sources.html import extract_links
-from .sizing import durable, lookup_side
+from .sizing import durable, lookup_side, measure
 
 log = logging.getLogger(__name__)
 
@@ -55,32 +55,39 @@ def registry_rows_of(registry_files: DataFrame, url_suffix: str) -> DataFrame:
 
 @dataclass
 class RegistryBuild:
-    registry: DataFrame  # one clean row per reg_ans
+    registry: DataFrame  # one clean row per reg_ans, checkpointed
     roles: DataFrame     # header chosen for each role of the current file
     rows: int            # number of registry rows
+    size: int            # approximate bytes, as measured for the broadcast decision
 
 
 def build_registry(listing_pages: DataFrame, registry_files: DataFrame,
                    page_url: str = REGISTRY_PAGE_URL, report: bool = True) -> RegistryBuild:
     """One clean registry row per operator from the current registry file.
 
-    The result is written to the checkpoint folder once, so the lookup that
-    follows reads a materialised, measured table. With ``report`` the chosen
-    header per role and the row count are logged.
+    The result is written to the checkpoint folder once and measured once, so
+    the lookup that follows reads a materialised table of known size. With
+    ``report`` the chosen header per role and the row count are logged.
     """
-    records = durable(registry_records(registry_files, registry_file_url(listing_pages, page_url)))
-    reg = durable(registry.dedupe_last(registry.registry_rows(records)))
-    roles = registry.column_roles(records)
-    n = reg.count()
+    file_url = registry_file_url(listing_pages, page_url)
+    reg = durable(registry.dedupe_last(registry.registry_rows(registry_records(registry_files, file_url))))
+    roles = registry.column_roles(registry_records(registry_files, file_url, header_only=True))
+    rows, size = measure(reg)
     if report:
         chosen = {r["role"]: r["header"] for r in roles.collect()}  # five rows per file
-        log.info("registry columns by role: %s; %d registry rows", chosen, n)
-    return RegistryBuild(reg, roles, n)
+        log.info("registry columns by role: %s; %d registry rows", chosen, rows)
+    return RegistryBuild(reg, roles, rows, size)
+
+
+def _lookup(registry_df, materialized: bool) -> DataFrame:
+    if isinstance(registry_df, RegistryBuild):
+        return lookup_side(registry_df.registry, materialize=False, size=(registry_df.rows, registry_df.size))
+    return lookup_side(registry_df, materialize=not materialized)
 
 
 # ------------------------------------------------------------------ consolidation
 
-def consolidate_lines(lines: DataFrame, registry_df: DataFrame, keep: tuple[str, ...] = (),
+def consolidate_lines(lines: DataFrame, registry_df: DataFrame | RegistryBuild, keep: tuple[str, ...] = (),
                       materialized: bool = True) -> DataFrame:
     """Landed ledger lines -> enriched claim-expense rows (with ``matched``).
 
@@ -91,7 +98,7 @@ def consolidate_lines(lines: DataFrame, registry_df: DataFrame, keep: tuple[str,
     extra = tuple(k for k in keep if k not in ("folder", "file_name", "line_no"))
     cleaned = ledger.clean_ledger_lines(lines, keep=extra)
     claims = ledger.claim_lines(cleaned, keep=keep)
-    return ledger.enrich_with_registry(claims, lookup_side(registry_df, materialize=not materialized))
+    return ledger.enrich_with_registry(claims, _lookup(registry_df, materialized))
 
 
 def unpack_chosen_archives(raw_zone: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
@@ -106,9 +113,9 @@ def unpack_chosen_archives(raw_zone: DataFrame, chosen: DataFrame | None = None)
     return archives.unpack_archives(archives.with_content(chosen, raw_zone, partitions=n))
 
 
-def consolidate_records(records: DataFrame, registry_df: DataFrame, keep: tuple[str, ...] = (),
+def consolidate_records(records: DataFrame, registry_df: DataFrame | RegistryBuild, keep: tuple[str, ...] = (),
                         materialized: bool = True) -> DataFrame:
     """Landed archive records -> enriched claim-expense rows (with ``matched``)."""
     cleaned = ledger.clean_records(records, keep=keep)
     claims = ledger.claim_lines(cleaned, keep=keep)
-    return ledger.enrich_with_registry(claims, lookup_side(registry_df, materialize=not materialized))
+    return ledger.enrich_with_registry(claims, _lookup(registry_df, materialized))

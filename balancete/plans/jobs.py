@@ -21,13 +21,17 @@ from . import etl
 
 # ------------------------------------------------------------------ shared inputs
 
+def _registry_build(spark: SparkSession, root: str) -> etl.RegistryBuild:
+    return etl.build_registry(tables.listing_pages(spark, root), tables.registry_files(spark, root))
+
+
 def _registry(spark: SparkSession, root: str) -> DataFrame:
-    return etl.build_registry(tables.listing_pages(spark, root), tables.registry_files(spark, root)).registry
+    return _registry_build(spark, root).registry
 
 
 def _enriched(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Consolidated claim lines with ``matched`` (and ``keep`` columns)."""
-    return etl.consolidate_lines(tables.ledger_lines(spark, root), _registry(spark, root), keep=keep)
+    return etl.consolidate_lines(tables.ledger_lines(spark, root), _registry_build(spark, root), keep=keep)
 
 
 def _consolidated(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +345,7 @@ def archive_rejects(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_expenses(spark: SparkSession, root: str) -> DataFrame:
     """The quarterly ETL from downloaded archives: unpack, decode, parse, filter, clean, enrich."""
     records = archives.landed_records(_parsed(spark, root))
-    return ledger_ops.consolidated_view(etl.consolidate_records(records, _registry(spark, root)))
+    return ledger_ops.consolidated_view(etl.consolidate_records(records, _registry_build(spark, root)))
 
 
 # ------------------------------------------------------------------ stage CSV and star schema

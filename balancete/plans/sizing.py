@@ -58,21 +58,43 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def measure(df: DataFrame) -> tuple[int, int]:
+    """Rows and approximate bytes (UTF-8 length of string columns plus 16 per row), in one pass."""
+    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    size_expr = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in text_cols), F.lit(0))
+    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(size_expr + 16).alias("bytes")).first()
+    return int(stats["rows"]), int(stats["bytes"] or 0)
+
+
 def lookup_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True, size: tuple[int, int] | None = None) -> DataFrame:
     """Materialise a lookup table and mark it for broadcast when provably small.
 
-    Size is measured, not estimated: one aggregate pass counts rows and sums the
-    UTF-8 length of every string column. Pass ``materialize=False`` for a frame
-    that is already checkpointed.
+    Size is measured, not estimated (see :func:`measure`); pass ``size`` when it
+    was already measured on this very frame. Pass ``materialize=False`` for a
+    frame that is already checkpointed.
     """
     stored = durable(df) if materialize else df
-    text_cols = [f.name for f in stored.schema.fields if f.dataType.simpleString() == "string"]
-    size_expr = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in text_cols), F.lit(0))
-    stats = stored.agg(F.count(F.lit(1)).alias("rows"), F.sum(size_expr + 16).alias("bytes")).first()
-    rows, size = stats["rows"], stats["bytes"] or 0
+    rows, size = size if size is not None else measure(stored)
     if rows <= max_rows and size <= max_bytes:
         log.info("broadcasting lookup table: %d rows, ~%d bytes", rows, size)
         return F.broadcast(stored)
     log.info("lookup table too large to broadcast (%d rows, ~%d bytes); using a shuffle join", rows, size)
     return stored
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over more tasks when a scan yields fewer splits than cores.
+
+    A Parquet file is split only at row-group boundaries, so one large row
+    group becomes one task and every per-row expression runs on one core.
+    When the planned partition count is below ``min_partitions`` (default: the
+    session's parallelism) the rows are spread round-robin; inputs that already
+    arrive in many splits are returned unchanged, so large inputs are never
+    shuffled by this.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

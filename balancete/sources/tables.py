@@ -28,7 +28,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def ledger_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, LEDGER_LINES)
+    """The landed ledger lines; spread over all cores when the file has few row groups."""
+    from ..plans.sizing import spread
+
+    return spread(read_table(spark, root, LEDGER_LINES))
 
 
 def raw_zone(spark: SparkSession, root: str) -> DataFrame:
