@@ -9,10 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space property (tabs, line breaks, no-break space, ideographic
-# space, ...). Spark's own trim() removes only ASCII spaces.
-WHITE_SPACE = r"\p{IsWhite_Space}"
-_EDGE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
+# The characters of the Unicode White_Space property: tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham
+# space mark, en quad through hair space (U+2000-U+200A), line separator,
+# paragraph separator, narrow no-break space, medium mathematical space and
+# ideographic space. Spark's plain trim() removes only ASCII spaces.
+WHITE_SPACE_CHARS = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Words that mark a claim-expense account in the ledger description.
 CLAIM_KEYWORDS = ("EVENTO", "SINISTRO")
@@ -20,7 +26,7 @@ CLAIM_KEYWORDS = ("EVENTO", "SINISTRO")
 
 def strip_unicode(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_key(col: Column | str) -> Column:
@@ -28,7 +34,7 @@ def normalize_key(col: Column | str) -> Column:
 
     ``' 000123'`` and ``'123'`` give ``'123'``; all zeros give ``''``; null stays null.
     """
-    return F.regexp_replace(strip_unicode(col), r"^0+", "")
+    return F.ltrim(strip_unicode(col), F.lit("0"))
 
 
 def clean_tax_id(col: Column | str) -> Column:
