@@ -348,3 +348,27 @@ def claim_account_totals(cleaned: DataFrame) -> DataFrame:
     return per_op.groupBy("cd_conta_contabil", "trimestre").agg(
         F.sum("n").alias("lines"), F.sum("t").cast(TOTAL).alias("total"), F.count("reg_key").alias("operators"))
 
+
+
+def reconcile_periods(archived: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per quarter label: claim lines and totals from two sources side by side, with differences.
+
+    Both inputs carry ``trimestre`` and ``valor_despesa`` (claim rows). A quarter
+    present in only one source shows zeros for the other.
+    """
+    def per_period(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("trimestre").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_lines"), _exact_sum("valor_despesa").alias(f"{prefix}_total"))
+
+    a, b = per_period(archived, "archive"), per_period(landed, "landed")
+    j = a.join(b, a["trimestre"].eqNullSafe(b["trimestre"]), "full_outer")
+    zero = F.lit(0).cast(TOTAL)
+    return j.select(
+        F.coalesce(a["trimestre"], b["trimestre"]).alias("trimestre"),
+        F.coalesce("archive_lines", F.lit(0)).alias("archive_lines"),
+        F.coalesce("archive_total", zero).alias("archive_total"),
+        F.coalesce("landed_lines", F.lit(0)).alias("landed_lines"),
+        F.coalesce("landed_total", zero).alias("landed_total"),
+        (F.coalesce("landed_lines", F.lit(0)) - F.coalesce("archive_lines", F.lit(0))).alias("line_diff"),
+        (F.coalesce("landed_total", zero) - F.coalesce("archive_total", zero)).cast(TOTAL).alias("total_diff"),
+    )

@@ -510,3 +510,16 @@ def refresh_all(spark: SparkSession, root: str) -> DataFrame:
         ("count_above_average", reports.count_above_average(facts).count()),
     ]
     return spark.createDataFrame(steps, "step string, rows bigint")
+
+
+def archive_landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per quarter: claim lines and totals unpacked from the archives against the landed ledger lines.
+
+    Spots quarters whose landing is incomplete or loaded twice (complements and
+    re-filings land as extra lines), without needing the registry.
+    """
+    records = archives.landed_records(_parsed(spark, root))
+    archived = ledger_ops.claim_lines(ledger_ops.clean_records(records))
+    landed = ledger_ops.claim_lines(ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root)))
+    return reports.reconcile_periods(
+        archived.withColumnRenamed("valor", "valor_despesa"), landed.withColumnRenamed("valor", "valor_despesa"))

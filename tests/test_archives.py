@@ -97,3 +97,20 @@ def test_archive_rows_match_line_input(spark):
     cols = ["reg_key", "ano", "trimestre", "valor", "amount_ok", "descricao", "is_claim"]
     assert sorted(map(tuple, from_zip.select(cols).collect()), key=str) == \
         sorted(map(tuple, from_lines.select(cols).collect()), key=str)
+
+
+def test_reconcile_periods_against_brute_force(spark):
+    """Per-quarter reconciliation equals counting both sides by hand."""
+    from decimal import Decimal
+
+    from balancete.operators import reports
+
+    schema = "trimestre string, valor_despesa decimal(18,2)"
+    a = spark.createDataFrame([("1T2025", Decimal("1.00")), ("1T2025", Decimal("2.00")), (None, Decimal("5.00"))], schema)
+    b = spark.createDataFrame([("1T2025", Decimal("1.00")), ("2T2025", Decimal("4.00")), (None, Decimal("5.00"))], schema)
+    got = {r.trimestre: tuple(r)[1:] for r in reports.reconcile_periods(a, b).collect()}
+    assert got == {
+        "1T2025": (2, Decimal("3.00"), 1, Decimal("1.00"), -1, Decimal("-2.00")),
+        "2T2025": (0, Decimal("0.00"), 1, Decimal("4.00"), 1, Decimal("4.00")),
+        None: (1, Decimal("5.00"), 1, Decimal("5.00"), 0, Decimal("0.00")),
+    }
