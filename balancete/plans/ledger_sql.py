@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs that read only ``ledger_lines``.
+"""Plain SQL (DuckDB dialect) stating what the jobs that read only ``ledger_lines`` return.
 
 Each constant states in plain SQL what the matching job in ``jobs.py`` returns,
 over a view named ``ledger_lines``; the test suite runs both and compares. The

@@ -13,6 +13,8 @@ from balancete.functions.taxid import cnpj_is_valid
 from balancete.functions.text import clean_tax_id, contains_any_upper, normalize_key
 from balancete.functions.urls import resolve_url
 
+# Amounts, tax ids and URLs below are made up for the test (the tax ids are
+# common check-digit examples, not registered companies).
 MONEY_CASES = [
     (None, "0.00", False),
     ("", "0.00", False),

@@ -1,4 +1,4 @@
-"""Jobs that read only ledger lines agree with their reference SQL run in DuckDB."""
+"""Jobs that read only ledger lines agree with the SQL of ``plans.ledger_sql`` run in DuckDB."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_dir, name, scale):
+def test_job_matches_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

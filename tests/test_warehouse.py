@@ -47,9 +47,9 @@ def test_stage_csv_round_trip(spark, scratch_dir):
     assert raw.startswith("REG_ANS;CNPJ;RAZAO_SOCIAL;UF;MODALIDADE;TRIMESTRE;ANO;VALOR_DESPESA;DESCRICAO")
     assert '"ALFA; ""X"""' in raw
     typed = stage_csv.read_stage_typed(spark, path)
-    original = ledger.consolidated_view(enriched).withColumn(
+    written = ledger.consolidated_view(enriched).withColumn(
         "razao_social", F.nullif("razao_social", F.lit("")))
-    assert Counter(map(tuple, typed.collect())) == Counter(map(tuple, original.collect()))
+    assert Counter(map(tuple, typed.collect())) == Counter(map(tuple, written.collect()))
 
 
 def test_stage_csv_empty_has_header(spark, scratch_dir):
