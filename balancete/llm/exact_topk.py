@@ -12,7 +12,8 @@ size; every pair of blocks is looked at twice:
 3. their missing partial scores are resolved and the k best are kept.
 
 Components are scaled and floored to integers, so scores are exact. A vector
-that is null or holds a null or non-finite component takes no part. A shorter
+that is null or holds a null or non-finite component takes no part; scores must
+fit a 64-bit integer. A shorter
 vector counts as continued with zeros. Repeated rows are candidates each for
 itself; a query leaves out every row with its own id.
 """
@@ -59,11 +60,10 @@ def _matrix(ids: pa.Scalar, vectors: pa.Scalar) -> tuple[np.ndarray, np.ndarray]
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Exact integer inner products: in double precision where every sum fits, else in Python integers."""
+    """Exact integer inner products: in double precision where every sum fits, else in 64-bit integers."""
     if not a.size or not b.size or np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2.0 ** 53:
         return a @ b.T
-    whole = lambda m: np.array([[int(x) for x in row] for row in m], dtype=object)
-    return whole(a) @ whole(b).T
+    return a.astype(np.int64) @ b.astype(np.int64).T
 
 
 def _lists(queries: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
