@@ -40,7 +40,7 @@ BLOCKS = 256
 COMMON = 1 << 20
 MIX_SHARE = 32
 END = 0xFF  # occurs in no UTF-8 text
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 GATES, BUCKETS = 64, 33
 _SHIFT = np.uint64(65 - SLOTS.bit_length())
 END_WORD = -1
@@ -215,7 +215,7 @@ def _joint(keys: np.ndarray) -> np.ndarray:
 class Memory:
     """Values of the keys seen last, so that frequent contexts are scored once per task and not at each place."""
 
-    def __init__(self, value, size: int = 1 << 21):
+    def __init__(self, value, size: int = 1 << 20):
         self.value, self.size = value, np.uint64(size)
         self.known, self.kept = np.zeros(size, np.uint64), np.zeros(size)
 
