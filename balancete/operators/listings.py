@@ -57,13 +57,15 @@ def first_data_link(links: DataFrame) -> DataFrame:
 
 def latest_years(links: DataFrame, root_url: str = LEDGER_ROOT_URL, n: int = 2) -> DataFrame:
     """The ``n`` greatest year folders of the root page (compared as text), with their URL."""
+    return _year_links(links, root_url, n).select("ano", "url")
+
+
+def _year_links(links: DataFrame, root_url: str, n: int) -> DataFrame:
+    """The ``n`` greatest year links with their place on the root page; a year listed twice counts twice."""
     years = classify_links(links.filter(F.col("page_url") == root_url)).filter(F.col("kind") == "year")
-    return (
-        years.select(F.regexp_replace("href", "/", "").alias("ano"),
-                     resolve_url(F.col("page_url"), F.col("href")).alias("url"))
-        .orderBy(F.col("ano").desc())
-        .limit(n)
-    )
+    named = years.select(F.regexp_replace("href", "/", "").alias("ano"),
+                         resolve_url(F.col("page_url"), F.col("href")).alias("url"), F.col("pos").alias("year_pos"))
+    return named.orderBy(F.col("ano").desc(), "year_pos").limit(n)
 
 
 def archive_manifest(pages: DataFrame, root_url: str = LEDGER_ROOT_URL, years: int = 2, files: int = 3) -> DataFrame:
@@ -76,25 +78,25 @@ def archive_manifest(pages: DataFrame, root_url: str = LEDGER_ROOT_URL, years: i
     Output: ``ano int, trimestre string, file_name string, url string, folder string``.
     """
     links = drop_navigation(extract_links(pages))
-    top = latest_years(links, root_url, years).select(
-        F.col("ano").alias("year_text"), F.concat(F.lit(root_url), F.col("ano"), F.lit("/")).alias("year_page"))
+    top = _year_links(links, root_url, years).select(
+        "year_pos", F.col("ano").alias("year_text"), F.concat(F.lit(root_url), F.col("ano"), F.lit("/")).alias("year_page"))
 
     year_links = links.join(top, links["page_url"] == top["year_page"]).select(
-        "year_text", "page_url", "pos", "href", resolve_url(F.col("page_url"), F.col("href")).alias("url"))
+        "year_text", "year_pos", "page_url", "pos", "href", resolve_url(F.col("page_url"), F.col("href")).alias("url"))
     direct = year_links.filter(F.lower("href").endswith(".zip")).select(
-        "year_text", F.col("href").alias("item"), F.col("pos").alias("item_pos"), F.lit(0).alias("sub_pos"),
+        "year_text", "year_pos", F.col("href").alias("item"), F.col("pos").alias("item_pos"), F.lit(0).alias("sub_pos"),
         F.substring_index("href", ".", 1).alias("trimestre"), F.col("href").alias("file_name"), "url")
     folders = year_links.filter(~F.lower("href").endswith(".zip") & F.col("href").endswith("/")).select(
-        "year_text", F.col("href").alias("item"), F.col("pos").alias("item_pos"), F.col("url").alias("sub_page"))
+        "year_text", "year_pos", F.col("href").alias("item"), F.col("pos").alias("item_pos"), F.col("url").alias("sub_page"))
     sub_links = links.filter(F.lower("href").endswith(".zip")).select(
         F.col("page_url").alias("sub_page"), F.col("pos").alias("sub_pos"), F.col("href").alias("file_name"),
         resolve_url(F.col("page_url"), F.col("href")).alias("url"))
     nested = folders.join(sub_links, "sub_page").select(
-        "year_text", "item", "item_pos", "sub_pos",
+        "year_text", "year_pos", "item", "item_pos", "sub_pos",
         F.regexp_replace("item", "/", "").alias("trimestre"), "file_name", "url")
 
     ordered = direct.unionByName(nested).orderBy(
-        F.col("year_text").desc(), F.col("item").desc(), F.col("item_pos"), F.col("sub_pos")).limit(files)
+        F.col("year_text").desc(), F.col("year_pos"), F.col("item").desc(), F.col("item_pos"), F.col("sub_pos")).limit(files)
     return ordered.select(
         F.col("year_text").cast("int").alias("ano"), "trimestre", "file_name", "url",
         F.concat_ws("_", F.col("year_text"), F.col("trimestre")).alias("folder"))

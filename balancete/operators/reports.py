@@ -9,7 +9,7 @@ are doubles computed from the exact sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL, format_brl, round_half_even_2
@@ -101,14 +101,22 @@ def period_pair(totals: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def percent_change(start: str, end: str) -> Column:
+    """Change in percent, rounded once to 2 decimals, halves away from zero; null from a zero start.
+
+    Worked out on the decimals: a quotient in floating point would miss exact halves.
+    """
+    hundredths = F.expr(f"(20000 * abs({end} - {start}) + abs({start})) div (2 * abs({start}))")
+    sign = F.signum(F.col(end) - F.col(start)) * F.signum(F.col(start))
+    return F.when(F.col(start) != 0, sign * hundredths / 100)
+
+
 def growth_all_entities(totals: DataFrame, dim: DataFrame, start: str = "1T2025", end: str = "3T2025",
                         min_base: float = 1000) -> DataFrame:
     """Growth between two quarters for every operator with both totals and start total above ``min_base``."""
     pair = period_pair(totals, start, end).filter(
         F.col("start_total").isNotNull() & F.col("end_total").isNotNull() & (F.col("start_total") > F.lit(min_base)))
-    pct = F.round(
-        (F.col("end_total").cast("double") - F.col("start_total").cast("double"))
-        / F.col("start_total").cast("double") * 100, 2)
+    pct = percent_change("start_total", "end_total")
     named = pair.join(dim.select("reg_ans", "razao_social"), "reg_ans")
     return named.select("reg_ans", "razao_social", F.col("start_total").alias("valor_inicial"),
                         F.col("end_total").alias("valor_final"), pct.alias("crescimento_pct"))
@@ -153,9 +161,7 @@ def quarter_over_quarter_growth(totals: DataFrame) -> DataFrame:
     prev = t.select("reg_ans", (F.col("qi") + 1).alias("qi"),
                     F.col("trimestre").alias("prev_trimestre"), F.col("total").alias("prev_total"))
     j = t.join(prev, ["reg_ans", "qi"])
-    pct = F.when(F.col("prev_total") != 0, F.round(
-        (F.col("total").cast("double") - F.col("prev_total").cast("double"))
-        / F.col("prev_total").cast("double") * 100, 2))
+    pct = percent_change("prev_total", "total")
     return j.select("reg_ans", "trimestre", "prev_trimestre", "prev_total", "total", pct.alias("growth_pct"))
 
 

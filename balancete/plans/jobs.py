@@ -390,7 +390,7 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
         WAREHOUSE_DATABASE, work_dir(spark, "warehouse"))
 
 
-LATE_CUTOFF = "2025-01-01 00:00:00"
+LATE_CUTOFF = "2025-01-01 00:00:00+00:00"
 
 
 def merge_late_filings(spark: SparkSession, root: str, cutoff: str = LATE_CUTOFF) -> DataFrame:

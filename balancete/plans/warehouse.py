@@ -38,7 +38,8 @@ def _replace(df: DataFrame, table: str) -> int:
     spark = df.sparkSession
     target = [f.name for f in spark.table(table).schema.fields]
     obs = Observation(f"rows_{table.replace('.', '_')}")
-    df.select(*target).observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
+    df.select(*target).observe(obs, F.count(F.lit(1)).alias("rows")).write.option(
+        "partitionOverwriteMode", "static").insertInto(table, overwrite=True)
     return int(obs.get["rows"])
 
 

@@ -41,7 +41,10 @@ def _skip_bom(stream: BinaryIO) -> io.BufferedReader:
 
 
 def detect_encoding(open_stream: Callable[[], BinaryIO]) -> str:
-    """'UTF-8' when every byte is valid UTF-8, else 'ISO-8859-1' (whole file)."""
+    """'UTF-8' when every byte is valid UTF-8, else 'ISO-8859-1'.
+
+    The file is read to its end either way, so a damaged archive member is noticed here.
+    """
     decoder = codecs.getincrementaldecoder("utf-8")()
     with open_stream() as raw:
         stream = _skip_bom(raw)
@@ -50,6 +53,8 @@ def detect_encoding(open_stream: Callable[[], BinaryIO]) -> str:
                 decoder.decode(chunk)
             decoder.decode(b"", final=True)
         except UnicodeDecodeError:
+            while stream.read(_CHUNK):
+                pass
             return LATIN1
     return UTF8
 

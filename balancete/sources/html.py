@@ -24,7 +24,7 @@ _NOT_MARKUP = (
     r"|<textarea\b[^>]*>.*?(</textarea\s*>|$)"
 )
 # An <a> start tag, attributes included (quoted values may hold '>').
-_ANCHOR = r"""(?is)<a(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+_ANCHOR = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # The href attribute value: double-quoted, single-quoted or bare.
 _HREF = r"""(?is)[\s/]href\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+)"""
 

@@ -50,12 +50,13 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
                       schema=None) -> DataFrame:
     """Stream an input table: new Parquet files named ``<name>*.parquet`` in ``root``, oldest first.
 
+    A table stored as a folder of part files of that name is read as well.
+
     Without ``schema`` it is taken from the existing ``<root>/<name>.parquet``.
     """
     schema = schema or read_table(spark, root, name).schema
     reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet")
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

@@ -119,3 +119,21 @@ def test_resolve_url_rfc3986_examples(spark):
     df = spark.createDataFrame([(RFC_BASE, h) for h, _ in RFC_CASES], "b string, h string")
     got = [r[0] for r in df.select(resolve_url("b", "h")).collect()]
     assert got == [want for _, want in RFC_CASES]
+
+
+def test_percent_change_rounds_exact_halves_away_from_zero(spark):
+    from balancete.operators.reports import percent_change
+
+    rows = [("2000.00", "2000.10", 0.01), ("2000.00", "1999.90", -0.01), ("-2000.00", "-1999.90", -0.01),
+            ("100.00", "150.00", 50.0), ("0.00", "5.00", None), ("2000.00", "2000.09", 0.0)]
+    df = spark.createDataFrame(rows, "a string, b string, want double").selectExpr(
+        "cast(a as decimal(28,2)) a", "cast(b as decimal(28,2)) b", "want")
+    assert all(r["got"] == r["want"] for r in df.withColumn("got", percent_change("a", "b")).collect())
+
+
+def test_very_long_anchor_is_read(spark):
+    from balancete.sources.html import extract_links
+
+    page = [("http://example.org/", 200, "<a href=" + "x" * 100_000 + ">long</a>")]
+    links = extract_links(spark.createDataFrame(page, "page_url string, status int, html string")).collect()
+    assert [len(r["href"]) for r in links] == [100_000]
