@@ -1,9 +1,9 @@
 """Scoring texts with a byte model that mixes hashed contexts, learned from the corpus.
 
 A text's bytes (lower-cased, closed by one end byte) are predicted bit by bit.
-For the word so far, and for the nearest 1 to ``ORDERS - 1`` bytes, hashed tables hold how often a bit was 0 or 1 after that context; each
-gives one prediction. The
-predictions are combined in the logistic domain by weights that are chosen by
+For the word so far, and for the nearest 1 to ``ORDERS - 1`` bytes, hashed
+tables hold how often a bit was 0 or 1 after that context; each gives one
+prediction. The predictions are combined in the logistic domain by weights that are chosen by
 a gate (the bit's place in its byte and which contexts were seen before) and
 learned online, in small steps over texts the tables were not counted from. A
 last table refines the mixed probability by how it fared. The product over all
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from .store import stored
 from .textbytes import hashed_words, mixed, run_hashes, text_bytes
 
-ORDERS = 5
+ORDERS = 7
 SLOTS = 1 << 24
 BLOCKS = 256
 COMMON = 1 << 20
@@ -182,7 +182,7 @@ class Model:
             total = sum(w[gate] * x for w, x in zip(self.weights, inputs, strict=True))
             yield inputs, gate, np.clip(total, -12, 12), ((byte >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
 
-    def learn(self, keys: np.ndarray, times: np.ndarray, rate: float = 0.3, step: int = 4096) -> None:
+    def learn(self, keys: np.ndarray, times: np.ndarray, rate: float = 0.1, step: int = 1024) -> None:
         """One online pass: predict, then correct the weights and note the outcome for refinement."""
         for low in range(0, len(times), step):
             n = times[low:low + step].astype(np.float64)
