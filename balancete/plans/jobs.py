@@ -54,6 +54,24 @@ def _totals_and_dim(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     return reports.totals_of(periods), reports.dimension_of(periods)
 
 
+def _place(spark: SparkSession, job: str, target: str | None) -> str:
+    """The folder a job writes to: ``target``, or a fresh one where none is given."""
+    from .sizing import work_dir
+
+    return target.rstrip("/") if target else work_dir(spark, job)
+
+
+def _published(enriched: DataFrame, out: str) -> DataFrame:
+    """Write the consolidated table once; export the stage CSV and count matches from what was written."""
+    from ..sources import stage_csv
+
+    enriched.write.parquet(f"{out}/table")
+    table = enriched.sparkSession.read.parquet(f"{out}/table")
+    stage_csv.export_stage_csv(table, f"{out}/stage_csv")
+    reports.match_audit(table).write.parquet(f"{out}/match_audit")
+    return table
+
+
 def _totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.entity_period_totals(_facts(spark, root))
 
@@ -125,9 +143,16 @@ def claim_account_totals(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ consolidation and audits
 
-def consolidate_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All landed ledger lines as the consolidated, registry-enriched claim-expense table."""
-    return _consolidated(spark, root)
+def consolidate_landed_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """All landed ledger lines as the consolidated, registry-enriched claim-expense table.
+
+    Writes ``table``, ``stage_csv``, ``match_audit`` and ``kept_rows_per_file``
+    into ``target``, which must not hold an earlier run.
+    """
+    out = _place(spark, "consolidated_lines", target)
+    table = _published(_enriched(spark, root), out)
+    kept_rows_per_file(spark, root).write.parquet(f"{out}/kept_rows_per_file")
+    return ledger_ops.consolidated_view(table)
 
 
 def match_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -224,12 +249,19 @@ def entity_quarterly_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.entity_quarterly_stats(_totals(spark, root))
 
 
-def expense_stats(spark: SparkSession, root: str) -> DataFrame:
-    return reports.expense_stats(_consolidated(spark, root))
+def expense_stats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Statistics per company name and state, also written as a CSV folder ``target``/stats_csv."""
+    from ..sources import stage_csv
+    from .sizing import durable
+
+    stats = durable(reports.expense_stats(_consolidated(spark, root)))
+    stage_csv.write_csv(stats.toDF(*[c.upper() for c in stats.columns]),
+                        f"{_place(spark, 'expense_stats', target)}/stats_csv")
+    return stats
 
 
 def top_expense_groups(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_expense_groups(expense_stats(spark, root))
+    return reports.top_expense_groups(reports.expense_stats(_consolidated(spark, root)))
 
 
 def namesake_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -330,8 +362,17 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return durable(etl.unpack_chosen_archives(tables.raw_zone(spark, root)))
 
 
-def land_archive_records(spark: SparkSession, root: str) -> DataFrame:
-    return archives.landed_records(_parsed(spark, root))
+def _landed(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Write the landing table and the quarantine list of the chosen archives; returns the table."""
+    parsed = _parsed(spark, root)
+    archives.rejects(parsed).write.parquet(f"{out}/quarantine")
+    archives.landed_records(parsed).write.parquet(f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
+def land_archive_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The chosen archives' data records; writes ``records`` and ``quarantine`` into ``target``."""
+    return _landed(spark, root, _place(spark, "landed_records", target))
 
 
 def archive_member_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -342,28 +383,40 @@ def archive_rejects(spark: SparkSession, root: str) -> DataFrame:
     return archives.rejects(_parsed(spark, root))
 
 
-def consolidate_expenses(spark: SparkSession, root: str) -> DataFrame:
-    """The quarterly ETL from downloaded archives: unpack, decode, parse, filter, clean, enrich."""
-    records = archives.landed_records(_parsed(spark, root))
-    return ledger_ops.consolidated_view(etl.consolidate_records(records, _registry_build(spark, root)))
+def consolidate_expenses(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The quarterly ETL from downloaded archives: unpack, decode, parse, filter, clean, enrich.
+
+    Writes ``records``, ``quarantine``, ``table``, ``stage_csv``, ``match_audit``
+    and ``kept_rows_per_member`` into ``target``, which must not hold an earlier run.
+    """
+    out = _place(spark, "consolidated_archives", target)
+    records = _landed(spark, root, out)
+    member = ("archive_path", "member")
+    table = _published(etl.consolidate_records(records, _registry_build(spark, root), keep=member), out)
+    kept = table.groupBy(*member).agg(F.count(F.lit(1)).alias("kept"))
+    (records.groupBy(*member).agg(F.count(F.lit(1)).alias("records")).join(kept, [*member], "left")
+     .fillna(0, ["kept"]).write.parquet(f"{out}/kept_rows_per_member"))
+    return ledger_ops.consolidated_view(table)
 
 
 # ------------------------------------------------------------------ stage CSV and star schema
 
-def _export(spark: SparkSession, root: str) -> str:
+def _export(spark: SparkSession, root: str, target: str | None = None) -> str:
     from ..sources import stage_csv
-    from .sizing import work_dir
 
-    stage_dir = work_dir(spark, "stage_csv")
+    stage_dir = _place(spark, "stage_csv", target)
     stage_csv.export_stage_csv(_enriched(spark, root), stage_dir)
     return stage_dir
 
 
-def export_consolidated_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the consolidated stage CSV; returns its records read back as text."""
+def export_consolidated_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the consolidated stage CSV; returns its records read back as text.
+
+    An export into a ``target`` used before takes the place of the earlier one.
+    """
     from ..sources import stage_csv
 
-    stage_dir = _export(spark, root)
+    stage_dir = _export(spark, root, target)
     return stage_csv.read_stage_text(spark, stage_csv.latest_version(spark, stage_dir))
 
 
@@ -425,59 +478,55 @@ def upsert_registry_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ streaming and restartable ingestion
+# A job called again with the same ``target`` folder continues there: finished input is not read again.
 
-def stream_consolidate_lines(spark: SparkSession, root: str) -> DataFrame:
+def stream_consolidate_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Consolidate ledger lines as a stream into a file sink; returns the sink's rows."""
     from ..streaming import ledger_stream
-    from .sizing import work_dir
 
     lines = tables.read_table_stream(spark, root, tables.LEDGER_LINES)
-    out = work_dir(spark, "stream_lines")
+    out = _place(spark, "stream_lines", target)
     q = ledger_stream.consolidate_stream(lines, _registry(spark, root), f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{out}/sink")
 
 
-def stream_period_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_period_totals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Running totals per operator and quarter kept by a stateful stream; returns the keyed table."""
     from ..streaming import ledger_stream
-    from .sizing import work_dir
 
     lines = tables.read_table_stream(spark, root, tables.LEDGER_LINES)
-    out = work_dir(spark, "stream_totals")
+    out = _place(spark, "stream_totals", target)
     q = ledger_stream.period_totals_stream(lines, _registry(spark, root), f"{out}/updates", f"{out}/checkpoint")
     q.awaitTermination()
     return ledger_stream.latest_totals(spark, f"{out}/updates")
 
 
-def stream_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_archive_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Watch the raw area as a stream and consolidate each readable archive once."""
     from ..streaming import ledger_stream
-    from .sizing import work_dir
 
     raw = tables.read_table_stream(spark, root, tables.RAW_ZONE)
-    out = work_dir(spark, "stream_archives")
+    out = _place(spark, "stream_archives", target)
     q = ledger_stream.archive_stream(raw, _registry(spark, root), f"{out}/sink", f"{out}/checkpoint")
     q.awaitTermination()
     return ledger_stream.archive_stream_rows(spark, f"{out}/sink")
 
 
-def resume_consolidation(spark: SparkSession, root: str) -> DataFrame:
+def resume_consolidation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Consolidate all chosen archives with per-group commits; returns the committed table."""
     from ..streaming import incremental
-    from .sizing import work_dir
 
     return incremental.resume_consolidation(
-        tables.raw_zone(spark, root), _registry(spark, root), work_dir(spark, "resume"))
+        tables.raw_zone(spark, root), _registry(spark, root), _place(spark, "resume", target))
 
 
-def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_archive_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One incremental run over the raw area as it is now; returns the table after the run."""
     from ..streaming import incremental
-    from .sizing import work_dir
 
     return incremental.incremental_ingest(
-        tables.raw_zone(spark, root), _registry(spark, root), work_dir(spark, "incremental"))
+        tables.raw_zone(spark, root), _registry(spark, root), _place(spark, "incremental", target))
 
 
 def refresh_all(spark: SparkSession, root: str) -> DataFrame:

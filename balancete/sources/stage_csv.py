@@ -66,6 +66,11 @@ def stage_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` in the stage file's CSV format into a new folder."""
+    rows.write.options(**_WRITE_OPTIONS).mode("errorifexists").csv(path)
+
+
 def export_stage_csv(enriched: DataFrame, stage_dir: str) -> str:
     """Write a new version of the stage CSV and publish it; returns the version folder.
 
@@ -75,7 +80,7 @@ def export_stage_csv(enriched: DataFrame, stage_dir: str) -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{stage_dir.rstrip('/')}/{version}"
-    stage_rows(enriched).write.options(**_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    write_csv(stage_rows(enriched), path)
     spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
         f"{stage_dir.rstrip('/')}/_versions")
     return path
