@@ -1,7 +1,7 @@
 """Scoring texts with a byte model that mixes hashed contexts, learned from the corpus.
 
 A text's bytes (lower-cased, closed by one end byte) are predicted bit by bit.
-For the word so far, and for the nearest 1 to ``ORDERS - 1`` bytes, hashed
+For the word so far, and for the nearest ``LENGTHS`` bytes, hashed
 tables hold how often a bit was 0 or 1 after that context; each gives one
 prediction. The predictions are combined in the logistic domain by weights that are chosen by
 a gate (the bit's place in its byte and which contexts were seen before) and
@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from .store import stored
 from .textbytes import hashed_words, mixed, run_hashes, text_bytes
 
-ORDERS = 7
+LENGTHS = (2, 3, 5)  # of the byte contexts
+ORDERS = LENGTHS[-1] + 1
 SLOTS = 1 << 24
 BLOCKS = 256
 COMMON = 1 << 20
@@ -87,8 +88,8 @@ def _near(near: np.ndarray, order: int) -> np.ndarray:
 
 
 def _contexts(keys: np.ndarray) -> list[np.ndarray]:
-    """The contexts of each byte: the nearest 1, 2, ... bytes, then the word so far."""
-    return [context & ~np.uint64(0xFF) for context in [_near(keys[0], n) for n in range(1, ORDERS)] + [keys[1]]]
+    """The contexts of each byte: the nearest bytes by length, then the word so far."""
+    return [context & ~np.uint64(0xFF) for context in [_near(keys[0], n) for n in LENGTHS] + [keys[1]]]
 
 
 def _slots(context: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -128,7 +129,7 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for chunk in _chunks(batches, 0):
         near, words = _grams(chunk.column(0))[0]
         near, times = _distinct(near)
-        for order in range(1, ORDERS):
+        for order in LENGTHS:
             # Sorted from the byte itself outwards, equal pairs of byte and context stand together for every length.
             short = near >> np.uint64(8 * (ORDERS - 1 - order))
             first = np.flatnonzero(np.concatenate([[True], short[1:] != short[:-1]]))
@@ -165,7 +166,7 @@ class Model:
         self.odds = np.zeros(SLOTS, np.float16)
         for block, data in blocks.items():
             self.odds[block * size:(block + 1) * size] = np.frombuffer(data, np.float16)
-        self.weights = np.full((ORDERS + 1, GATES), 0.3, np.float32)
+        self.weights = np.full((len(LENGTHS) + 2, GATES), 0.3, np.float32)
         self.refined = np.zeros((2, GATES * BUCKETS))
 
     def predict(self, keys: np.ndarray) -> Iterator[tuple]:
@@ -174,10 +175,10 @@ class Model:
         for bit in range(8):
             node, inputs = np.uint64(1 << bit) | (byte >> np.uint64(8 - bit)), []
             gate = np.full(len(byte), bit)
-            for order, context in enumerate(contexts):
+            for i, context in enumerate(contexts):
                 inputs.append(self.odds[_slots(context, node)].astype(np.float32))
-                if order >= ORDERS - 3:
-                    gate += (inputs[-1] != 0) * (8 << (order - ORDERS + 3))
+                if i >= len(contexts) - 3:
+                    gate += (inputs[-1] != 0) * (8 << (i - len(contexts) + 3))
             inputs.append(np.full(len(byte), 0.3, np.float32))
             total = sum(w[gate] * x for w, x in zip(self.weights, inputs, strict=True))
             yield inputs, gate, np.clip(total, -12, 12), ((byte >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
@@ -215,7 +216,7 @@ def _joint(keys: np.ndarray) -> np.ndarray:
 class Memory:
     """Values of the keys seen last, so that frequent contexts are scored once per task and not at each place."""
 
-    def __init__(self, value, size: int = 1 << 20):
+    def __init__(self, value, size: int = 1 << 21):
         self.value, self.size = value, np.uint64(size)
         self.known, self.kept = np.zeros(size, np.uint64), np.zeros(size)
 
