@@ -237,6 +237,8 @@ class Memory:
 def train(texts: DataFrame, mixing: DataFrame) -> Model:
     """A model counted from ``texts`` whose weights are learned from ``mixing`` (each a single text column)."""
     sc = texts.sparkSession.sparkContext
+    # Each task writes a whole table of counts, so many small partitions are counted together.
+    texts = texts.coalesce(4 * sc.defaultParallelism)
     counts = stored(texts.mapInArrow(_count_contexts, _SCHEMA_COUNTS), "context-counts")
     tables = counts.repartition(BLOCKS // 4, "block").mapInArrow(_add_tables, _SCHEMA_COUNTS)
     blocks = {row["block"]: bytes(row["counts"]) for row in stored(tables, "context-tables").toLocalIterator()}
