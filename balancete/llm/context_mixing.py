@@ -174,11 +174,12 @@ class Model:
         contexts, byte = _contexts(keys), keys[1] & np.uint64(0xFF)
         for bit in range(8):
             node, inputs = np.uint64(1 << bit) | (byte >> np.uint64(8 - bit)), []
-            gate = np.full(len(byte), bit)
+            gate = np.full(len(byte), bit, np.uint8)
             for i, context in enumerate(contexts):
                 inputs.append(self.odds[_slots(context, node)].astype(np.float32))
                 if i >= len(contexts) - 3:
-                    gate += (inputs[-1] != 0) * (8 << (i - len(contexts) + 3))
+                    gate += (inputs[-1] != 0).view(np.uint8) << np.uint8(i - len(contexts) + 6)
+            gate = gate.astype(np.int64)
             inputs.append(np.full(len(byte), 0.3, np.float32))
             total = sum(w[gate] * x for w, x in zip(self.weights, inputs, strict=True))
             yield inputs, gate, np.clip(total, -12, 12), ((byte >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
@@ -196,41 +197,43 @@ class Model:
 
     def log10(self, keys: np.ndarray) -> np.ndarray:
         """log10 of the probability of each byte after its context."""
-        total, seen = np.zeros(keys.shape[1]), self.refined.sum(axis=0)
+        # The refined probability starts at the mixed one and moves to what was seen as cases gather.
+        cases = self.refined.sum(axis=0) + 200
+        share, mixed_share = (self.refined / cases).astype(np.float32).ravel(), (200 / cases).astype(np.float32)
+        total = np.ones(keys.shape[1])
         for _, gate, t, y in self.predict(keys):
-            p, at = 1 / (1 + np.exp(-t)), gate * BUCKETS + _bucket(t)
-            # The refined probability starts at the mixed one and moves to what was seen as cases gather.
-            p = (self.refined[1][at] + 200 * p) / (seen[at] + 200)
-            total += np.log10(np.clip(np.where(y == 1, p, 1 - p), 1e-7, 1))
-        return total
+            at = gate * BUCKETS + _bucket(t)
+            p = 1 / (1 + np.exp(np.where(y == 1, -t, t)))  # of the bit that came
+            total *= np.maximum(share[at + y * len(cases)] + mixed_share[at] * p, 1e-7)
+        return np.log10(total)
 
 
 def _bucket(t: np.ndarray) -> np.ndarray:
-    return np.rint((np.clip(t, -8, 8) + 8) * (BUCKETS - 1) / 16).astype(np.int64)
+    return ((np.clip(t, -8, 8) + 8) * ((BUCKETS - 1) / 16) + 0.5).astype(np.int64)
 
 
 def _joint(keys: np.ndarray) -> np.ndarray:
-    return mixed(keys[0] * np.uint64(3) + mixed(keys[1]))
+    return mixed(keys[0] * np.uint64(0x9E3779B97F4A7C15) + keys[1])
 
 
 class Memory:
     """Values of the keys seen last, so that frequent contexts are scored once per task and not at each place."""
 
     def __init__(self, value, size: int = 1 << 21):
-        self.value, self.size = value, np.uint64(size)
+        self.value, self.last = value, np.uint64(size - 1)  # size is a power of two
         self.known, self.kept = np.zeros(size, np.uint64), np.zeros(size)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         joint = _joint(keys) | np.uint64(1)
-        slot = (joint >> np.uint64(8)) % self.size
+        slot = ((joint >> np.uint64(8)) & self.last).view(np.int64)
         new = np.flatnonzero(self.known[slot] != joint)
         out = self.kept[slot]
         _, first, back = np.unique(joint[new], return_index=True, return_inverse=True)
-        fresh = np.zeros(len(first))
+        fresh, at = np.zeros(len(first)), new[first]
         for low in range(0, len(first), 1 << 15):
-            fresh[low:low + (1 << 15)] = self.value(keys[:, new[first[low:low + (1 << 15)]]])
+            fresh[low:low + (1 << 15)] = self.value(keys[:, at[low:low + (1 << 15)]])
         out[new] = fresh[back]
-        self.known[slot[new[first]]], self.kept[slot[new[first]]] = joint[new[first]], fresh
+        self.known[slot[at]], self.kept[slot[at]] = joint[at], fresh
         return out
 
 
@@ -259,7 +262,7 @@ def train(texts: DataFrame, mixing: DataFrame) -> Model:
     learned = mixing.mapInArrow(learn, "at int, value double").groupBy("at").agg(F.sum("value").alias("value"))
     if values := [row["value"] for row in learned.orderBy("at").collect()]:  # one row per weight
         weights = model.weights.size
-        model.weights = np.reshape(values[:weights], model.weights.shape) / values[-1]
+        model.weights = (np.reshape(values[:weights], model.weights.shape) / values[-1]).astype(np.float32)
         model.refined = np.reshape(values[weights:-1], model.refined.shape)
     return model
 

@@ -21,9 +21,12 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over the whole value."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
+    h = h ^ (h >> np.uint64(30))
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(27)
+    h *= np.uint64(0x94D049BB133111EB)
+    h ^= h >> np.uint64(31)
+    return h
 
 
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
