@@ -41,7 +41,7 @@ BLOCKS = 256
 COMMON = 1 << 20
 MIX_SHARE = 32
 END = 0xFF  # occurs in no UTF-8 text
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 GATES, BUCKETS = 64, 33
 _SHIFT = np.uint64(65 - SLOTS.bit_length())
 END_WORD = -1
