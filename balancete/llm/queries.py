@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import (chained_passages, context_mixing, credentials, exact_topk, jaccard_join, license_scan, line_runs,
-               packing, quality_rules, source_mix)
+from . import (chained_passages, context_mixing, credentials, exact_topk, importance_sampling, jaccard_join,
+               license_scan, line_runs, one_bit_search, packing, quality_rules, source_mix, token_alignment)
 from .store import stored
 
 
@@ -70,3 +70,19 @@ def repeated_line_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs of lines that occurred before, with their place in the document."""
     runs = line_runs.repeated_runs(read_table(spark, root, "documents"))
     return runs.select(F.col("doc.id").alias("doc_id"), "first_line", "last_line", "n_lines", "n_words")
+
+
+def token_alignment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return token_alignment.align_tokens(read_table(spark, root, "documents"))
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents weighed by their likeness to the benchmark texts, and the ranks of those drawn."""
+    return importance_sampling.importance_sample(
+        read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def nearest_by_cosine(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 nearest rows by cosine for every fiftieth vector, against all others."""
+    return one_bit_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
