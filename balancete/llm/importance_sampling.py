@@ -147,7 +147,8 @@ def _counted(buckets: int):
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            total += np.bincount(_numbers(batch.column("buckets")), minlength=buckets)
+            for part in text_slices(batch, "buckets"):
+                total += np.bincount(_numbers(part.column("buckets")), minlength=buckets)
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
     return look
@@ -156,12 +157,13 @@ def _counted(buckets: int):
 def _weighed(gains: np.ndarray):
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = batch.column("n_features").to_numpy()
-            total = np.concatenate([[0], np.cumsum(gains[_numbers(batch.column("buckets"))])])
-            ends = np.cumsum(runs)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_words"), batch.column("n_features"),
-                 pa.array(total[ends] - total[ends - runs])], names=["doc_id", "n_words", "n_features", "weight"])
+            for part in text_slices(batch, "buckets"):
+                runs = part.column("n_features").to_numpy()
+                total = np.concatenate([[0], np.cumsum(gains[_numbers(part.column("buckets"))])])
+                ends = np.cumsum(runs)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("n_words"), part.column("n_features"),
+                     pa.array(total[ends] - total[ends - runs])], names=["doc_id", "n_words", "n_features", "weight"])
     return look
 
 

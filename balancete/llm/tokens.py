@@ -100,7 +100,7 @@ def piece_tokens(folder: str) -> tuple[SpacedTokens, list[bytes]]:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about ``most`` bytes of text (or one longer text)."""
+    """The rows of a batch in slices of about ``most`` bytes of a text or binary column (or one longer value)."""
     if batch.num_rows == 0:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
