@@ -34,6 +34,12 @@ def folder_is_suffixed(folder: Column | str) -> Column:
     return F.size(F.split(_c(folder), "_")) > 2
 
 
+def folder_is_rectified(folder: Column | str) -> Column:
+    """True when a piece after the period says that the folder holds a rectified filing."""
+    extra = F.slice(F.split(_c(folder), "_"), 3, 1 << 30)
+    return F.exists(extra, lambda piece: F.lower(piece) == "retificado")
+
+
 def quarter_number(label: Column | str) -> Column:
     """Quarter 1-4 of a well-formed label, else null."""
     c = _c(label)
@@ -66,3 +72,8 @@ def quarter_end(label: Column | str) -> Column:
     end_year = F.when(q == 4, y + 1).otherwise(y)
     end_month = F.when(q == 4, F.lit(1)).otherwise(q * 3 + 1)
     return F.make_timestamp(end_year, end_month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def quarter_last_day(label: Column | str) -> Column:
+    """Last day of a well-formed label's quarter, as a date; null for other labels."""
+    return F.last_day(F.make_date(quarter_year(label), quarter_number(label) * 3, F.lit(1)))

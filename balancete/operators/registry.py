@@ -86,12 +86,13 @@ def registry_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_last(rows: DataFrame) -> DataFrame:
-    """One row per ``reg_ans``: the last in file order wins, with all its values."""
+def dedupe_last(rows: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``reg_ans`` (and ``per`` columns): the last in file order wins, with all its values."""
     last = F.max_by(
         F.struct("cnpj", "razao_social", "uf", "modalidade"), F.struct("source", "record_no")
     ).alias("w")
-    return rows.groupBy("reg_ans").agg(last).select("reg_ans", "w.cnpj", "w.razao_social", "w.uf", "w.modalidade")
+    return rows.groupBy("reg_ans", *per).agg(last).select(
+        "reg_ans", "w.cnpj", "w.razao_social", "w.uf", "w.modalidade", *per)
 
 
 def duplicate_keys(rows: DataFrame) -> DataFrame:

@@ -136,6 +136,22 @@ def top_growth(facts: DataFrame, dim: DataFrame, start: str = "1T2025", end: str
     return top_growth_from_totals(entity_period_totals(facts), dim, start, end, min_base, k)
 
 
+def growth_between_quarters(totals: DataFrame, dim: DataFrame, start: str, end: str, min_base: float = 1000) -> DataFrame:
+    """Growth between any two quarters, with every operator's rank by absolute and by relative change.
+
+    Equal changes share a rank. The ranking sees one row per operator, not the expense lines.
+    """
+    growth = growth_all_entities(totals, dim, start, end, min_base).withColumn(
+        "variacao", (F.col("valor_final") - F.col("valor_inicial")).cast(TOTAL))
+    growth = growth.withColumn("crescimento_pct", F.col("crescimento_pct").cast("double"))
+
+    def rank(by: str) -> Column:
+        return F.rank().over(Window.orderBy(F.desc(by)))
+
+    return growth.select("reg_ans", "razao_social", "valor_inicial", "valor_final", "variacao", "crescimento_pct",
+                         rank("variacao").alias("rank_variacao"), rank("crescimento_pct").alias("rank_crescimento"))
+
+
 def growth_dropouts(totals: DataFrame, start: str = "1T2025", end: str = "3T2025") -> DataFrame:
     """Operators with a total in exactly one of the two compared quarters."""
     in_s, in_e = F.col("start_total").isNotNull(), F.col("end_total").isNotNull()
@@ -165,6 +181,24 @@ def quarter_over_quarter_growth(totals: DataFrame) -> DataFrame:
     return j.select("reg_ans", "trimestre", "prev_trimestre", "prev_total", "total", pct.alias("growth_pct"))
 
 
+def restatement_impact(claims: DataFrame) -> DataFrame:
+    """Per operator and quarter with a rectified filing: claims as first filed, as restated, and the difference.
+
+    ``claims`` has ``reg_ans, trimestre, valor_despesa, restated``.
+    """
+    def part(restated: bool) -> tuple[Column, Column]:
+        mine = F.col("restated") == restated
+        total = F.coalesce(F.sum(F.when(mine, F.col("valor_despesa"))), F.lit(0)).cast(TOTAL)
+        return F.count_if(mine), total
+
+    (first_lines, first), (later_lines, later) = part(False), part(True)
+    per = claims.groupBy("reg_ans", "trimestre").agg(
+        first_lines.alias("original_lines"), later_lines.alias("restated_lines"),
+        first.alias("original_total"), later.alias("restated_total"))
+    return per.filter("restated_lines > 0").withColumn(
+        "difference", (F.col("restated_total") - F.col("original_total")).cast(TOTAL))
+
+
 # ---------------------------------------------------------------- states and categories
 
 def _operator_states(totals: DataFrame, dim: DataFrame, by: tuple[str, ...]) -> DataFrame:
@@ -300,6 +334,28 @@ def namesake_groups(dim: DataFrame) -> DataFrame:
         F.col("operators") >= 2)
 
 
+def star_schema_reports(facts: DataFrame, dim: DataFrame) -> DataFrame:
+    """The growth, state and above-average reports in one long table: report, position, label, measure, value."""
+    totals = entity_period_totals(facts)
+
+    def long(report: str, rows: DataFrame, order: list[Column], label: Column, measures: list[str]) -> DataFrame:
+        # A report has a handful of rows, so numbering them needs no partitions.
+        placed = rows.withColumn("position", F.row_number().over(Window.orderBy(*order))).select(
+            F.lit(report).alias("report"), "position", label.cast("string").alias("label"),
+            *[F.col(m).cast("double").alias(m) for m in measures])
+        return placed.unpivot(["report", "position", "label"], measures, "measure", "value")
+
+    by_growth = [F.desc("crescimento_pct"), F.asc("reg_ans")]
+    growth = growth_all_entities(totals, dim).orderBy(*by_growth).limit(5)
+    regions = top_regions_from_totals(totals, dim)
+    count = count_above_average(facts)
+    return (
+        long("top_growth", growth, by_growth, F.col("razao_social"), ["valor_inicial", "valor_final", "crescimento_pct"])
+        .unionByName(long("top_regions", regions, [F.desc("total_despesas"), F.asc("uf")], F.col("uf"),
+                          ["total_despesas", "media_por_lancamento", "media_por_operadora"]))
+        .unionByName(long("count_above_average", count, [F.lit(1)], F.lit(None), ["qtd_operadoras_consistentes"])))
+
+
 # ---------------------------------------------------------------- audits of the consolidation
 
 def match_audit(enriched: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger as ledger_ops
-from ..operators import listings, registry, reports
+from ..operators import accounts, listings, registry, registry_history, reports
 from ..sources import archives, tables
 from ..sources.html import extract_links as _extract_links
 from . import etl
@@ -141,6 +141,27 @@ def claim_account_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.claim_account_totals(ledger_ops.clean_ledger_lines(raw, keep=("cd_conta_contabil",)))
 
 
+def account_hierarchy_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Claim totals per quarter rolled up along the account codes, parents not counted on top of children."""
+    return accounts.hierarchy_totals(_claims_with_account(spark, root))
+
+
+def _claims_with_account(spark: SparkSession, root: str) -> DataFrame:
+    from ..functions.text import strip_unicode
+
+    raw = tables.ledger_lines(spark, root).withColumn("conta", strip_unicode("cd_conta_contabil"))
+    return ledger_ops.clean_ledger_lines(raw, keep=("conta",)).filter("is_claim")
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Claims as first filed and as restated, for every operator's quarter that was filed again."""
+    from ..functions.periods import folder_is_rectified
+
+    cleaned = ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root))
+    claims = ledger_ops.claim_lines(cleaned.withColumn("restated", folder_is_rectified("folder")), keep=("restated",))
+    return reports.restatement_impact(claims)
+
+
 # ------------------------------------------------------------------ consolidation and audits
 
 def consolidate_landed_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -204,6 +225,13 @@ def growth_all_entities(spark: SparkSession, root: str) -> DataFrame:
     return reports.growth_all_entities(totals, dim)
 
 
+def growth_between_quarters(spark: SparkSession, root: str, start: str = "1T2025", end: str = "3T2025",
+                            base: float = 1000) -> DataFrame:
+    """Growth between any two quarters, operators ranked by absolute and by relative change."""
+    totals, dim = _totals_and_dim(spark, root)
+    return reports.growth_between_quarters(totals, dim, start, end, base)
+
+
 def growth_dropouts(spark: SparkSession, root: str) -> DataFrame:
     return reports.growth_dropouts(_totals(spark, root))
 
@@ -316,6 +344,35 @@ def valid_company_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.expense_stats(rows)
 
 
+def _snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The operators of every dated registry snapshot, written once."""
+    from .sizing import durable
+
+    files = tables.registry_snapshots(spark, root)
+    roles = registry.column_roles(etl.registry_records(files, header_only=True))
+    chosen = durable(registry_history.chosen_snapshots(files.select("file_url", "reference_date", "fetched_at"), roles))
+    rows = registry.registry_rows(etl.registry_records(files, chosen.select("file_url")))
+    return durable(registry_history.snapshot_rows(rows, chosen))
+
+
+def versioned_operator_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of an operator's registry data and the period it was in force."""
+    return registry_history.versions(_snapshots(spark, root))
+
+
+def registry_history_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of an operator's tax id, state or category, with the snapshot that introduced it."""
+    return registry_history.changes(_snapshots(spark, root))
+
+
+def consolidate_as_registered(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated claim lines with the operator's data as registered at the end of the line's quarter."""
+    from .sizing import lookup_side
+
+    claims = ledger_ops.claim_lines(ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root)))
+    return registry_history.enrich_as_registered(claims, lookup_side(versioned_operator_dimension(spark, root)))
+
+
 # ------------------------------------------------------------------ listings
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:
@@ -379,6 +436,11 @@ def archive_member_inventory(spark: SparkSession, root: str) -> DataFrame:
     return archives.member_inventory(_parsed(spark, root))
 
 
+def kept_rows_per_member(spark: SparkSession, root: str) -> DataFrame:
+    """Per CSV member of the chosen archives: its records and how many name a claim account."""
+    return archives.kept_rows_per_member(_parsed(spark, root))
+
+
 def archive_rejects(spark: SparkSession, root: str) -> DataFrame:
     return archives.rejects(_parsed(spark, root))
 
@@ -443,6 +505,13 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
         WAREHOUSE_DATABASE, work_dir(spark, "warehouse"))
 
 
+def reports_from_loaded_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star schema, then run the growth, state and above-average reports on the stored tables."""
+    load_star_schema(spark, root)
+    return reports.star_schema_reports(
+        spark.table(f"{WAREHOUSE_DATABASE}.despesas"), spark.table(f"{WAREHOUSE_DATABASE}.operadoras"))
+
+
 LATE_CUTOFF = "2025-01-01 00:00:00+00:00"
 
 

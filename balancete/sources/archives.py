@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import folder_period, folder_year
+from ..functions.text import contains_any_upper
 from .delimited import (
     LEDGER_COLUMNS,
     LEDGER_REQUIRED,
@@ -206,3 +207,10 @@ def member_inventory(parsed: DataFrame) -> DataFrame:
         F.when(F.col("has_required"), F.coalesce("fit", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("dropped", F.lit(0)).cast("bigint").alias("dropped"),
     )
+
+
+def kept_rows_per_member(parsed: DataFrame) -> DataFrame:
+    """Per CSV member: records landed, and those that name a claim account; members without any appear with 0."""
+    landed = is_landed(parsed)
+    return parsed.filter(F.col("member").isNotNull()).groupBy("archive_path", "member").agg(
+        F.count_if(landed).alias("records"), F.count_if(landed & contains_any_upper("descricao")).alias("kept_rows"))

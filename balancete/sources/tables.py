@@ -6,6 +6,9 @@ The ETL starts from four Parquet tables kept side by side in one folder:
 * ``raw_zone``       - the raw download area as a binary-file listing (ZIPs)
 * ``registry_files`` - downloaded operator-registry CSV files
 * ``listing_pages``  - fetched directory-index pages of the open-data portal
+
+Reports over time also read ``registry_snapshots``, the registry files as
+published at the end of each quarter.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ LEDGER_LINES = "ledger_lines"
 RAW_ZONE = "raw_zone"
 REGISTRY_FILES = "registry_files"
 LISTING_PAGES = "listing_pages"
+REGISTRY_SNAPSHOTS = "registry_snapshots"
 
 
 def table_path(root: str, name: str) -> str:
@@ -46,6 +50,10 @@ def listing_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LISTING_PAGES)
 
 
+def registry_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, REGISTRY_SNAPSHOTS)
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
                       schema=None) -> DataFrame:
     """Stream an input table: new Parquet files named ``<name>*.parquet`` in ``root``, oldest first.
