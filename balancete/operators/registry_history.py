@@ -56,8 +56,7 @@ def versions(snapshots: DataFrame) -> DataFrame:
     starts = snapshots.withColumn("starts", F.when(goes_on, 0).otherwise(1))
     numbered = starts.withColumn("version", F.sum("starts").over(in_time))
     return numbered.groupBy("reg_ans", "version", *ATTRIBUTES).agg(
-        F.min("reference_date").alias("valid_from"), F.max("place").alias("last"),
-        F.max_by("next_date", "place").alias("valid_to"),
+        F.min("reference_date").alias("valid_from"), F.max_by("next_date", "place").alias("valid_to"),
     ).select("reg_ans", *ATTRIBUTES, "valid_from", "valid_to")
 
 

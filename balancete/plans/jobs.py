@@ -420,15 +420,16 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the landing table and the quarantine list of the chosen archives; returns the table."""
+    """Write the landing table, the quarantine list and the counts per member of the chosen archives; returns the table."""
     parsed = _parsed(spark, root)
     archives.rejects(parsed).write.parquet(f"{out}/quarantine")
+    archives.kept_rows_per_member(parsed).write.parquet(f"{out}/kept_rows_per_member")
     archives.landed_records(parsed).write.parquet(f"{out}/records")
     return spark.read.parquet(f"{out}/records")
 
 
 def land_archive_records(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The chosen archives' data records; writes ``records`` and ``quarantine`` into ``target``."""
+    """The chosen archives' data records; writes ``records``, ``quarantine`` and ``kept_rows_per_member`` into ``target``."""
     return _landed(spark, root, _place(spark, "landed_records", target))
 
 
@@ -453,11 +454,7 @@ def consolidate_expenses(spark: SparkSession, root: str, target: str | None = No
     """
     out = _place(spark, "consolidated_archives", target)
     records = _landed(spark, root, out)
-    member = ("archive_path", "member")
-    table = _published(etl.consolidate_records(records, _registry_build(spark, root), keep=member), out)
-    kept = table.groupBy(*member).agg(F.count(F.lit(1)).alias("kept"))
-    (records.groupBy(*member).agg(F.count(F.lit(1)).alias("records")).join(kept, [*member], "left")
-     .fillna(0, ["kept"]).write.parquet(f"{out}/kept_rows_per_member"))
+    table = _published(etl.consolidate_records(records, _registry_build(spark, root)), out)
     return ledger_ops.consolidated_view(table)
 
 
@@ -496,9 +493,9 @@ WAREHOUSE_DATABASE = "balancete_warehouse"
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
     """Replace the dimension, fact and statistics tables; one row per table with rows loaded."""
     from . import warehouse
-    from .sizing import work_dir
+    from .sizing import durable, work_dir
 
-    enriched = _enriched(spark, root)
+    enriched = durable(_enriched(spark, root))  # three tables are made from it
     return warehouse.load_star_schema(
         ledger_ops.dimension_rows(enriched), ledger_ops.fact_rows(enriched),
         reports.expense_stats(ledger_ops.consolidated_view(enriched)),
@@ -515,35 +512,35 @@ def reports_from_loaded_tables(spark: SparkSession, root: str) -> DataFrame:
 LATE_CUTOFF = "2025-01-01 00:00:00+00:00"
 
 
-def merge_late_filings(spark: SparkSession, root: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
-    """Facts loaded before ``cutoff`` as the stored table, then late filings merged in."""
-    import uuid
+def merge_late_filings(spark: SparkSession, root: str, cutoff: str = LATE_CUTOFF, target: str | None = None) -> DataFrame:
+    """Merge the filings loaded since ``cutoff`` into the fact table stored in ``target``; returns the table.
 
-    from . import warehouse
-    from .sizing import work_dir
+    A target without a table starts with the facts loaded before ``cutoff``.
+    """
+    from . import stored_table, warehouse
 
+    out = _place(spark, "facts", target)
     lines = tables.ledger_lines(spark, root)
-    reg = _registry(spark, root)
+    reg = _registry_build(spark, root)
     before = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
-    base = ledger_ops.fact_rows(etl.consolidate_lines(lines.filter(before), reg))
-    late = ledger_ops.fact_rows(etl.consolidate_lines(lines.filter(~before), reg))
-    table = f"default.fact_expenses_{uuid.uuid4().hex[:12]}"
-    warehouse.create_fact_table(spark, table, work_dir(spark, "facts"), base)
-    warehouse.merge_late_filings(table, late)
-    return spark.table(table).select(*warehouse.FACT_COLUMNS)
+    if not stored_table.exists(spark, out):
+        warehouse.store_facts(out, ledger_ops.fact_rows(etl.consolidate_lines(lines.filter(before), reg)))
+    warehouse.merge_late_filings(out, ledger_ops.fact_rows(etl.consolidate_lines(lines.filter(~before), reg)))
+    return warehouse.read_facts(spark, out)
 
 
-def upsert_registry_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Operator dimension built from last year's snapshot, then upserted with the current registry."""
-    import uuid
+def upsert_registry_dimension(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge the current registry into the operator dimension stored in ``target``; returns the dimension.
 
-    from . import warehouse
-    from .sizing import work_dir
+    A target without a dimension starts with last year's snapshot.
+    """
+    from . import stored_table, warehouse
 
-    table = f"default.operator_dimension_{uuid.uuid4().hex[:12]}"
-    warehouse.create_registry_dimension(spark, table, work_dir(spark, "dimension"), _previous_registry(spark, root))
-    warehouse.upsert_registry_dimension(table, _registry(spark, root))
-    return spark.table(table)
+    out = _place(spark, "dimension", target)
+    if not stored_table.exists(spark, out):
+        warehouse.store_dimension(out, _previous_registry(spark, root))
+    warehouse.upsert_registry_dimension(out, _registry(spark, root))
+    return warehouse.read_dimension(spark, out)
 
 
 # ------------------------------------------------------------------ streaming and restartable ingestion

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -30,18 +30,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting must point at shared storage. Only a local
     session without it gets a fresh private folder (as in tests).
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
-    root = tempfile.mkdtemp(prefix="balancete-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="balancete-checkpoints-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:
@@ -98,3 +97,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def task_by_size(size: Column, name: Column, tasks: int) -> Column:
+    """Which of ``tasks`` reads a file, so that all get about the same number of bytes.
+
+    Largest first, files are dealt in turns that go forth and back. Meant for a
+    listing of files (names and sizes), with ``repartitionById`` on the result.
+    """
+    place = F.row_number().over(Window.orderBy(size.desc(), name)) - 1
+    at = place % tasks
+    return F.when(F.floor(place / tasks) % 2 == 0, at).otherwise(tasks - 1 - at).cast("int")

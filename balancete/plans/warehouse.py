@@ -3,7 +3,10 @@
 Tables are Parquet tables in a catalog database. Loading replaces each table
 in full (``INSERT OVERWRITE``), so reloading is idempotent; no keys are
 enforced. Facts are partitioned by ``ano`` and ``trimestre`` so quarter filters
-prune partitions and late filings rewrite only the quarters they touch.
+prune partitions.
+
+Facts and the operator dimension can also be kept in a folder of their own, into
+which late filings and new registry snapshots are merged run by run.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.registry import upsert_dimension
+from . import stored_table
 from .sizing import durable
 
 DIMENSION_DDL = "reg_ans STRING, cnpj STRING, razao_social STRING, uf STRING, modalidade STRING"
@@ -56,65 +61,50 @@ def load_star_schema(dimension: DataFrame, facts: DataFrame, stats: DataFrame,
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
-def merge_late_filings(table: str, late: DataFrame) -> None:
-    """Upsert late fact rows: each (reg_ans, trimestre) in ``late`` replaces that pair's rows.
+def merge_late_filings(folder: str, late: DataFrame) -> None:
+    """Upsert late fact rows: each (reg_ans, trimestre) in ``late`` replaces that pair's rows in the stored table.
 
-    Only the quarter partitions that ``late`` touches are rewritten (dynamic
-    partition overwrite); every other partition stays as it is on disk.
-    Pairs are compared null-safely. Merging the same rows twice gives the
-    same table.
+    Only the quarters that ``late`` touches are written again. Pairs are compared
+    null-safely. Merging the same rows twice gives the same table.
     """
     spark = late.sparkSession
-    current = spark.table(table)
-    late = late.select(*[f.name for f in current.schema.fields])
+    late = durable(late.select(*FACT_COLUMNS))
+    part = stored_table.part_of(F.col("trimestre"))
+    quarters = late.select(part.alias("part")).distinct()
     pairs = late.select("reg_ans", "trimestre").distinct()
-    quarters = late.select("trimestre").distinct()
-    touched = current.join(quarters, current["trimestre"].eqNullSafe(quarters["trimestre"]), "left_semi")
+    touched = read_facts(spark, folder, quarters)
     kept = touched.join(
         pairs,
         touched["reg_ans"].eqNullSafe(pairs["reg_ans"]) & touched["trimestre"].eqNullSafe(pairs["trimestre"]),
         "left_anti",
     )
-    # Materialise first: the table is read and then overwritten.
-    merged = durable(kept.unionByName(late))
-    before = durable(touched.select("ano", "trimestre").distinct())
-    after = merged.select("ano", "trimestre").distinct()
-    emptied = before.join(
-        after, before["ano"].eqNullSafe(after["ano"]) & before["trimestre"].eqNullSafe(after["trimestre"]),
-        "left_anti").collect()  # partitions left with no rows: at most one per quarter label and year
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    for row in emptied:
-        ano = "NULL" if row["ano"] is None else int(row["ano"])
-        tri = "NULL" if row["trimestre"] is None else "'" + row["trimestre"].replace("'", "''") + "'"
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (ano = {ano}, trimestre = {tri})")
-
-
-def upsert_registry_dimension(table: str, current: DataFrame) -> None:
+    stored_table.replace_parts(kept.unionByName(late), part, folder, quarters)
+
+
+def store_facts(folder: str, facts: DataFrame) -> None:
+    """Start a stored fact table, one part per quarter."""
+    stored_table.replace_parts(facts.select(*FACT_COLUMNS), stored_table.part_of(F.col("trimestre")), folder)
+
+
+def read_facts(spark: SparkSession, folder: str, quarters: DataFrame | None = None) -> DataFrame:
+    return stored_table.read(spark, folder, FACTS_DDL, quarters).select(*FACT_COLUMNS)
+
+
+def upsert_registry_dimension(folder: str, current: DataFrame) -> None:
     """Merge a registry snapshot into the stored operator dimension.
 
     Keys in ``current`` take its values and become active; stored keys absent
     from it keep their values and become inactive.
     """
-    from ..operators.registry import upsert_dimension
-
-    spark = current.sparkSession
-    merged = durable(upsert_dimension(spark.table(table).drop("active"), current))
-    merged.select(*[f.name for f in spark.table(table).schema.fields]).write.insertInto(table, overwrite=True)
+    merged = upsert_dimension(read_dimension(current.sparkSession, folder).drop("active"), current)
+    stored_table.replace_parts(merged, stored_table.part_of(), folder)
 
 
-def create_registry_dimension(spark: SparkSession, table: str, location: str, initial: DataFrame) -> None:
-    """Create the operator dimension from an initial snapshot (all active)."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({REGISTRY_DIMENSION_DDL}) USING parquet LOCATION '{location}'")
-    initial.select("reg_ans", "cnpj", "razao_social", "uf", "modalidade", F.lit(True).alias("active")) \
-        .write.insertInto(table, overwrite=True)
+def store_dimension(folder: str, snapshot: DataFrame) -> None:
+    """Start a stored operator dimension from a first snapshot (all active)."""
+    rows = snapshot.select("reg_ans", "cnpj", "razao_social", "uf", "modalidade", F.lit(True).alias("active"))
+    stored_table.replace_parts(rows, stored_table.part_of(), folder)
 
 
-def create_fact_table(spark: SparkSession, table: str, location: str, facts: DataFrame) -> None:
-    """Create a partitioned fact table at ``location`` and fill it with ``facts``."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({FACTS_DDL}) USING parquet PARTITIONED BY (ano, trimestre) "
-              f"LOCATION '{location}'")
-    facts.select("reg_ans", "valor_despesa", "descricao", "ano", "trimestre").write.insertInto(table, overwrite=True)
+def read_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_table.read(spark, folder, REGISTRY_DIMENSION_DDL)

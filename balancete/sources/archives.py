@@ -81,16 +81,20 @@ def select_archives(raw_zone: DataFrame) -> DataFrame:
 
 
 def with_content(chosen: DataFrame, raw_zone: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Attach archive bytes to chosen archives and spread archives over tasks.
+    """Attach archive bytes to chosen archives and deal archives over ``partitions`` tasks by size.
 
-    The semi-join keeps column pruning on the listing side; hash partitioning by
-    path gives every archive its own task when ``partitions`` is the archive count.
+    With as many partitions as archives every archive has its own task, and the
+    largest are started first.
     """
-    content = raw_zone.select(F.col("path").alias("archive_path"), "content")
-    joined = chosen.join(content, "archive_path", "inner")
-    if partitions:
-        joined = joined.repartition(partitions, "archive_path")
-    return joined
+    from ..plans.sizing import task_by_size
+
+    files = raw_zone.withColumnRenamed("path", "archive_path")
+    if not partitions:
+        return chosen.join(files.select("archive_path", "content"), "archive_path")
+    sizes = chosen.join(files.select("archive_path", F.col("length").alias("_length")), "archive_path")
+    dealt = sizes.withColumn("_task", task_by_size(F.col("_length"), F.col("archive_path"), partitions)).drop("_length")
+    joined = dealt.join(files.select("archive_path", "content"), "archive_path")
+    return joined.repartitionById(partitions, "_task").drop("_task")
 
 
 def _parsed_arrow_schema():

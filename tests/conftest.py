@@ -34,10 +34,6 @@ def spark():
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         },
     )
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        ckpt = os.path.join(scratch, "checkpoints")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -29,8 +29,10 @@ def test_consolidation_of_archives_writes_quarantine_and_rows_per_member(spark,
     out = f"{scratch_dir}/archives"
     rows = jobs.consolidate_expenses(spark, root, out).count()
     per_member = spark.read.parquet(f"{out}/kept_rows_per_member")
-    assert per_member.agg({"kept": "sum"}).first()[0] == rows > 0
+    assert per_member.agg({"kept_rows": "sum"}).first()[0] == rows > 0
     assert per_member.agg({"records": "sum"}).first()[0] == spark.read.parquet(f"{out}/records").count()
+    members = jobs.archive_member_inventory(spark, root).select("archive_path", "member", "records")
+    assert sorted(per_member.select(members.columns).collect()) == sorted(members.collect())
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert sorted(quarantine.collect(), key=str) == sorted(jobs.archive_rejects(spark, root).collect(), key=str)
     assert archives.select_archives(spark.read.parquet(f"{root}/raw_zone.parquet")).count() > 0
@@ -60,3 +62,34 @@ def test_a_second_run_reads_no_finished_input_again(spark, root, scratch_dir, jo
     written = files()
     assert sorted(job(spark, root, scratch_dir).collect(), key=str) == first != []
     assert files() == written
+
+
+def test_merging_late_filings_goes_on_in_the_same_table(spark, root, scratch_dir):
+    first = sorted(jobs.merge_late_filings(spark, root, target=scratch_dir).collect(), key=str)
+    before = {r["reg_ans"] for r in first}
+    # A later cutoff merges fewer filings, into the table as the first run left it.
+    again = sorted(jobs.merge_late_filings(spark, root, "2100-01-01 00:00:00+00:00", scratch_dir).collect(), key=str)
+    assert again == first and before
+
+
+def test_reports_on_stored_tables_equal_the_direct_ones(spark, root):
+    found = {(r["report"], r["position"], r["measure"]): (r["label"], r["value"])
+             for r in jobs.reports_from_loaded_tables(spark, root).collect()}
+    growth, regions = jobs.top_growth(spark, root).collect(), jobs.top_regions(spark, root).collect()
+    want = {("count_above_average", 1, "qtd_operadoras_consistentes"):
+            (None, float(jobs.count_above_average(spark, root).first()[0]))}
+    for report, rows, label in (("top_growth", growth, "razao_social"), ("top_regions", regions, "uf")):
+        for place, row in enumerate(rows, start=1):
+            want |= {(report, place, m): (row[label], float(v)) for m, v in row.asDict().items() if m != label}
+    assert found == want
+
+
+def test_growth_between_a_quarter_and_itself_is_nothing(spark, root):
+    rows = jobs.growth_between_quarters(spark, root, "2T2024", "2T2024").collect()
+    assert rows and all((r["variacao"], r["crescimento_pct"], r["rank_variacao"], r["rank_crescimento"]) == (0, 0, 1, 1)
+                        for r in rows)
+    rows = jobs.growth_between_quarters(spark, root).collect()
+    for r in rows:
+        assert r["variacao"] == r["valor_final"] - r["valor_inicial"]
+        assert r["rank_variacao"] == 1 + sum(o["variacao"] > r["variacao"] for o in rows)
+        assert r["rank_crescimento"] == 1 + sum(o["crescimento_pct"] > r["crescimento_pct"] for o in rows)

@@ -82,12 +82,16 @@ def test_merge_late_filings(spark, scratch_dir):
          ("3", "3T2025", 2025, 50, "e")],
         "reg_ans string, trimestre string, ano int, valor_despesa int, descricao string",
     ).withColumn("valor_despesa", F.col("valor_despesa").cast("decimal(18,2)"))
-    table = "default.facts_" + uuid.uuid4().hex[:8]
-    warehouse.create_fact_table(spark, table, scratch_dir + "/facts", base)
-    warehouse.merge_late_filings(table, late)
-    once = Counter(tuple(r) for r in spark.table(table).select(*warehouse.FACT_COLUMNS).collect())
-    warehouse.merge_late_filings(table, late)
-    twice = Counter(tuple(r) for r in spark.table(table).select(*warehouse.FACT_COLUMNS).collect())
+    folder = scratch_dir + "/facts"
+    warehouse.store_facts(folder, base)
+    warehouse.merge_late_filings(folder, late)
+    once = Counter(tuple(r) for r in warehouse.read_facts(spark, folder).collect())
+    # A run that stops before its commit leaves rows that nobody reads.
+    late.withColumn("run", F.lit("stopped")).withColumn("part", F.lit("=1T2025")).write.mode("append").partitionBy(
+        "run", "part").parquet(folder + "/data")
+    assert Counter(tuple(r) for r in warehouse.read_facts(spark, folder).collect()) == once
+    warehouse.merge_late_filings(folder, late)
+    twice = Counter(tuple(r) for r in warehouse.read_facts(spark, folder).collect())
     assert once == twice
     assert sorted((r[0] or "", r[1], int(r[3])) for r in once) == sorted([
         ("1", "1T2025", 11), ("1", "1T2025", 12), ("", "1T2025", 41), ("1", "2T2025", 20),
@@ -98,11 +102,13 @@ def test_upsert_registry_dimension(spark, scratch_dir):
     prev = spark.createDataFrame([("1", "a", "A", "SP", "x"), ("2", "b", "B", "RJ", "y")],
                                  "reg_ans string, cnpj string, razao_social string, uf string, modalidade string")
     cur = spark.createDataFrame([("2", "b2", "B2", None, "y"), ("3", "c", "C", "BA", "z")], prev.schema)
-    table = "default.dim_" + uuid.uuid4().hex[:8]
-    warehouse.create_registry_dimension(spark, table, scratch_dir + "/dim", prev)
-    warehouse.upsert_registry_dimension(table, cur)
-    got = {r.reg_ans: tuple(r) for r in spark.table(table).collect()}
+    folder = scratch_dir + "/dim"
+    warehouse.store_dimension(folder, prev)
+    warehouse.upsert_registry_dimension(folder, cur)
+    got = {r.reg_ans: tuple(r) for r in warehouse.read_dimension(spark, folder).collect()}
     assert got == {"1": ("1", "a", "A", "SP", "x", False), "2": ("2", "b2", "B2", None, "y", True),
                    "3": ("3", "c", "C", "BA", "z", True)}
+    warehouse.upsert_registry_dimension(folder, prev)  # the stored table goes on from the run before
+    assert {r.reg_ans: r.active for r in warehouse.read_dimension(spark, folder).collect()} == {"1": True, "2": True, "3": False}
     diff = {r.reg_ans: r.change for r in registry.snapshot_diff(prev, cur).collect()}
     assert diff == {"1": "removed", "2": "changed", "3": "added"}
