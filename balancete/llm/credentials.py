@@ -5,9 +5,11 @@ access key ids and long hexadecimal strings. Other parts mean little alone: a
 password under a vaguer name or a random-looking string (a weak secret), a
 user name or key id (an identifier), a service address (an endpoint). They are
 placed on the text's character line and joined by interval: a weak secret is
-reported, with the identifiers and endpoints beside it, only when one of these
-lies within ``SCOPE`` characters. The join runs over sorted positions with
-range windows, so a text with many parts yields no pairs.
+reported, with the identifiers and endpoints beside it, only when no more than
+``SCOPE`` characters lie between it and one of these. A long hexadecimal string
+may as well be a checksum or a revision, so beside an address alone it links
+nothing. The join runs over sorted positions, from each part to the nearest end
+before and the nearest start after it, so a text with many parts yields no pairs.
 
 All steps are DataFrame functions. Null and empty texts have no spans.
 Positions count code points, the end is exclusive. Repeated rows get the same
@@ -31,10 +33,16 @@ BASE = {
 }
 WEAK = {
     "secret": (r"""(?:(?<![A-Za-z0-9])(?i:pass|pwd|auth|private_?key)["']?\x20*[:=]\x20*["']?(?=([^\x20\x09-\x0D"']{6,}))[^\x20\x09-\x0D"']++"""
-               r"""|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{32,}+)""", 0, 6),
+               r"""|(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*+[0-9])(?![0-9a-f]++(?![A-Za-z0-9+/]))[A-Za-z0-9+/]{32,}+)""", 0, 6),
     "identifier": (r"""(?<![A-Za-z0-9])(?i:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]+)""", 3, 0),
     "endpoint": (r"""((?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D"'<>]+)""", 0, 10),
 }
+# Which parts make a weak one worth reporting.
+COMPLEMENTS = {
+    "secret": ("identifier", "endpoint", "access"),
+    "identifier": ("secret", "assign", "hex"),
+    "endpoint": ("secret", "assign"),
+}
 _SPAN = "array<struct<start:int,kind:string,end:int>>"
 
 
@@ -63,12 +71,19 @@ def spans(text: Column, kind: str, pattern: str, value: int, match: int) -> Colu
 
 def _linked(parts: DataFrame) -> DataFrame:
     """Per text the weak parts that have their complement within SCOPE: row, linked."""
-    near = Window.partitionBy("row").orderBy("start").rangeBetween(-SCOPE, SCOPE)
-    beside = lambda *kinds: F.max(F.col("kind").isin(*kinds)).over(near)
-    secret, other = ("secret", "assign", "hex"), ("identifier", "endpoint", "access")
-    linked = (parts.withColumn("secret_near", beside(*secret)).withColumn("other_near", beside(*other))
-              .filter(F.col("kind").isin(*WEAK))
-              .filter(F.when(F.col("kind") == "secret", F.col("other_near")).otherwise(F.col("secret_near"))))
+    in_text = Window.partitionBy("row").orderBy("start", "end")
+    before = in_text.rowsBetween(Window.unboundedPreceding, 0)
+    after = in_text.rowsBetween(0, Window.unboundedFollowing)
+
+    def beside(kind: str) -> Column:
+        """Whether a part that completes one of ``kind`` lies within SCOPE."""
+        other = F.col("kind").isin(*COMPLEMENTS[kind])
+        return F.coalesce((F.max(F.when(other, F.col("end"))).over(before) >= F.col("start") - SCOPE), F.lit(False)) | \
+            F.coalesce((F.min(F.when(other, F.col("start"))).over(after) <= F.col("end") + SCOPE), F.lit(False))
+
+    for kind in WEAK:
+        parts = parts.withColumn(f"by_{kind}", beside(kind))
+    linked = parts.filter(" or ".join(f"(kind = '{kind}' and by_{kind})" for kind in WEAK))
     return linked.groupBy("row").agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked"))
 
 

@@ -1,25 +1,25 @@
 """Removing runs of lines that already occurred earlier, by prefix doubling over line ids.
 
-The corpus is read as one long sequence of line ids. Suffixes are grouped by
-their first 1, 2, 4, ... lines: a suffix's rank over 2n lines is formed from
-its rank over n lines and that of the suffix n lines further on. Suffixes with
-equal rank are one interval of the suffix array whose common prefix is at
-least n lines long. The first suffix of an interval, in the order of document
-id and line, is the copy that stays; each later one marks n repeated lines.
-Only suffixes still in an interval of two or more go on to the next length, so
-the work shrinks with every step and ends with the longest repeated run.
-Overlapping marks join to maximal runs.
-
-Blank lines are no part of the sequence; those inside a run go with it. Runs of fewer than ``min_words`` words stay. Rows that repeat the same id and
-text count as one document and get the same result. Null and blank texts are
-left as they are.
+The corpus is read as one long sequence of line ids. Suffixes are ranked by their
+first 1, 2, 4, ... lines: a suffix's rank over 2n lines is formed from its rank
+over n lines and that of the suffix n lines further on. Two such ranks cover any
+length in between. Each suffix is compared at the depth where its first lines hold
+``min_words`` words (and, so that short lines at the end of a run are not lost,
+where its last ones do). Suffixes with equal rank there are one interval of the
+suffix array, whose common prefix is long enough to count. The first of them, in
+the order of document id and line, is the copy that stays; each later one marks its
+lines as repeated. Every line of a longer repeated run lies in such a mark, so
+overlapping marks join to maximal runs, and lines that only stood apart before are
+never marked.
+
+Blank lines are no part of the sequence; those inside a run go with it. Rows that
+repeat the same id and text count as one document and get the same result. Null
+and blank texts are left as they are.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .store import stored
@@ -42,56 +42,75 @@ def line_sequence(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     return lines.drop("_last").withColumn("at", F.row_number().over(in_text))
 
 
-def intervals(suffixes: DataFrame) -> DataFrame:
-    """Ranks that two or more suffixes share, with the first of these suffixes."""
-    place = F.struct("doc", "at")
-    groups = suffixes.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return groups.filter("first < last").select("rank", "first")
+def counted_runs(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest runs of ``min_words`` words or more that begin or end at each line: doc, at, length, rank."""
+    lines = lines.withColumn("end", F.sum("words").over(Window.partitionBy("doc").orderBy("at")))
+    in_text = Window.partitionBy("doc").orderBy("end")
+    ranks = ["rank"]
+    while 2 ** len(ranks) <= min_words:
+        half = 2 ** (len(ranks) - 1)
+        ranks.append(f"rank{2 * half}")
+        lines = lines.withColumn(ranks[-1], F.xxhash64(ranks[-2], F.lead(ranks[-2], half).over(in_text)))
+
+    def ranked(length: int, start: int) -> Column:
+        """Rank of the run of ``length`` lines that begins ``start`` lines from here."""
+        level = length.bit_length() - 1
+        return F.xxhash64(F.lit(length), *[F.lead(ranks[level], at).over(in_text)
+                                           for at in (start, start + length - 2 ** level)])
+
+    def runs(frame: Window, backwards: bool) -> DataFrame:
+        length, held = F.count(F.lit(1)).over(frame), F.sum("words").over(frame)
+        choice = F.coalesce(*[F.when(F.col("length") == n, ranked(n, 1 - n if backwards else 0))
+                              for n in range(1, min_words + 1)])
+        found = lines.withColumn("length", length).withColumn("held", held).withColumn("run", choice)
+        # Most runs that end here are also the shortest from where they begin.
+        fit = F.col("held") - (F.col("words") if backwards else 0) >= min_words
+        at = F.col("at") - (F.col("length") - 1 if backwards else 0)
+        return found.filter(fit).select("doc", at.alias("at"), "length", F.col("run").alias("rank"))
+
+    # Each line has a word, so a frame over the word count holds as many lines as the run needs.
+    forwards = Window.partitionBy("doc").orderBy("begin").rangeBetween(0, min_words - 1)
+    lines = lines.withColumn("begin", F.col("end") - F.col("words"))
+    return runs(forwards, False).unionByName(runs(in_text.rangeBetween(1 - min_words, 0), True))
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", min_words: int = MIN_WORDS) -> DataFrame:
     """Maximal runs of lines that occurred before: doc, first_line, last_line, n_lines, n_words."""
     lines = stored(line_sequence(docs, id_col), "line-sequence")
-    suffixes, length, ends = lines.select("doc", "at", "rank"), 1, []
-    while True:
-        shared = stored(intervals(suffixes), "line-intervals")
-        if shared.isEmpty():
-            break
-        suffixes = stored(suffixes.join(shared, "rank"), "line-suffixes")
-        later = F.struct("doc", "at") > F.col("first")
-        ends.append(suffixes.filter(later).select("doc", "at", (F.col("at") + length).alias("end")))
-        further = suffixes.select("doc", (F.col("at") - length).alias("at"), F.col("rank").alias("next"))
-        suffixes = suffixes.join(further, ["doc", "at"]).select("doc", "at", F.xxhash64("rank", "next").alias("rank"))
-        length *= 2
-    none = lines.select("doc", "at", F.lit(0).alias("end")).limit(0)
-    marks = reduce(DataFrame.unionByName, ends, none).groupBy("doc", "at").agg(F.max("end").alias("end"))
+    suffixes = stored(counted_runs(lines, min_words), "line-suffixes")
+    place = F.struct("doc", "at")
+    intervals = suffixes.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
+    marks = suffixes.join(intervals.select("rank", "first"), "rank").filter(place > F.col("first")).groupBy("doc", "at").agg(
+        F.max(F.col("at") + F.col("length")).alias("end"))
     in_text = Window.partitionBy("doc").orderBy("at")
     covered = (lines.join(marks, ["doc", "at"], "left")
                .withColumn("repeated", F.coalesce(F.max("end").over(in_text) > F.col("at"), F.lit(False)))
                .withColumn("run", F.sum(F.when(F.col("repeated"), 0).otherwise(1)).over(in_text))
                .filter("repeated"))
-    runs = covered.groupBy("doc", "run").agg(
+    return covered.groupBy("doc", "run").agg(
         F.min("line").alias("first_line"), F.max("line").alias("last_line"),
-        F.count(F.lit(1)).alias("n_lines"), F.sum("words").alias("n_words"))
-    return runs.filter(F.col("n_words") >= min_words).drop("run")
+        F.count(F.lit(1)).alias("n_lines"), F.sum("words").alias("n_words")).drop("run")
 
 
 def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without the later copies of repeated runs.
 
-    Adds ``n_removed`` (lines taken out). A document of which nothing is left
-    keeps its row, with an empty text.
+    Adds ``n_removed`` (lines taken out; it takes the place of a column of that
+    name). A document of which nothing is left keeps its row, with an empty text.
     """
     runs = repeated_runs(docs, id_col, min_words)
-    cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("first_line", "last_line")).alias("_cuts"),
-                                   F.sum("n_lines").alias("_n"))
-    cuts = stored(cuts, "line-cuts").withColumnRenamed("doc", "_doc")
+    cuts = runs.groupBy("doc").agg(F.collect_list(F.struct("first_line", "last_line")).alias("cuts"),
+                                   F.sum("n_lines").alias("n_removed"))
+    cuts = stored(cuts, "line-cuts")
     doc = F.struct(F.col(id_col).alias("id"), text_key(F.col("text")).alias("text"))
+    # The documents' own columns travel in one struct, so that none of their names can clash.
+    joined = docs.select(doc.alias("doc"), F.struct(*docs.columns).alias("row")).join(cuts, "doc", "left")
     # Line numbers to drop, as an array, so that each line is looked up and not compared with every run.
-    dropped = F.flatten(F.transform("_cuts", lambda c: F.sequence(c["first_line"], c["last_line"])))
-    lines = F.split("text", "\n")
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    joined = docs.join(cuts, doc == F.col("_doc"), "left").withColumn("_lines", F.when(F.col("_n") > 0, lines))
-    kept = F.array_join(F.transform(numbers, lambda i: F.get(F.col("_lines"), i)), "\n")
-    return (joined.withColumn("text", F.when(F.col("_n") > 0, kept).otherwise(F.col("text")))
-            .withColumn("n_removed", F.coalesce("_n", F.lit(0))).drop("_doc", "_cuts", "_n", "_lines"))
+    dropped = F.flatten(F.transform("cuts", lambda c: F.sequence(c["first_line"], c["last_line"])))
+    text = F.col("row")["text"]
+    joined = joined.withColumn("lines", F.when(F.col("n_removed") > 0, F.split(text, "\n")))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
+    kept = F.array_join(F.transform(numbers, lambda i: F.get(F.col("lines"), i)), "\n")
+    changed = F.when(F.col("n_removed") > 0, kept).otherwise(text)
+    return joined.select(*[changed.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"],
+                         F.coalesce("n_removed", F.lit(0)).alias("n_removed"))

@@ -10,17 +10,16 @@ histogram, the counts are rounded down, and what they leave is packed greedily,
 longest first. The plan is a small table of slots; remainders are numbered per
 length without sorting them as a whole and joined to their slot.
 
-A null or empty text is the end id alone. Repeated rows are packed each for
+A null or empty text is the end id alone. The vocabulary's special string in a
+text is its special token. Repeated rows are packed each for
 itself. An empty table gives no pieces.
 """
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,76 +27,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .store import stored
+from .tokens import SPLIT, SpacedTokens, byte_vocabulary
 
 WINDOW = 1024
 END_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How texts are split before byte pairs are merged, as the vocabulary's publisher defines it.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}  # the vocabulary's added token
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class Tokenizer:
-    """Byte-level BPE that encodes each distinct space-separated stretch of text once.
+    """Ids of whole texts in the byte-level vocabulary; its special string is one token wherever it stands."""
 
-    A single space between two other characters always begins a token, so
-    stretches can be encoded apart. Texts with other spacing are encoded whole.
-    The stretches seen so far are kept until there are more than ``keep``.
-    """
-
-    def __init__(self, path: str, keep: int = 500_000):
+    def __init__(self, folder: str):
         import tiktoken
 
-        with open(path, "rb") as file:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-        self.coder = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.spaced = np.zeros(len(ranks) + 1, dtype=bool)
-        self.spaced[[i for token, i in ranks.items() if token[:1] == b" "]] = True
-        self.keep = keep
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.zeros(0, "<u4")
-        self.first = self.count = np.zeros(0, np.int64)  # where a stretch's ids are; -1 ids: it can't stand alone
+        ranks = byte_vocabulary(folder)
+        self.coder = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        begins = np.zeros(len(ranks) + len(SPECIAL), dtype=bool)
+        begins[[i for token, i in ranks.items() if token[:1] == b" "]] = True
+        self.spaced = SpacedTokens(lambda text: self.coder.encode(" " + text, allowed_special="all"), begins, tuple(SPECIAL))
 
     def whole(self, text: str) -> np.ndarray:
-        return np.array(self.coder.encode_ordinary(text), dtype="<u4")
-
-    def _learn(self, stretches: list[str]) -> None:
-        odd = np.array([not w or w[0].isspace() or w[-1].isspace() for w in stretches], dtype=bool)
-        sound = " ".join([w for w, bad in zip(stretches, odd, strict=True) if not bad])
-        ids = self.whole(" " + sound) if sound else self.ids[:0]
-        begin = np.append(np.flatnonzero(self.spaced[ids]), len(ids))
-        first, count = np.zeros(len(odd), np.int64), np.full(len(odd), -1)
-        first[~odd], count[~odd] = begin[:-1] + len(self.ids), np.diff(begin)
-        self.ids = np.concatenate([self.ids, ids])
-        self.first, self.count = np.concatenate([self.first, first]), np.concatenate([self.count, count])
+        return np.array(self.coder.encode(text, allowed_special="all"), dtype="<u4")
 
     def batch(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.numbers) > self.keep:
-            self._forget()
-        known, number = len(self.numbers), self.numbers.setdefault
-        parts = [t.split(" ") for t in texts]
-        codes = [np.array([number(w, len(self.numbers)) for w in p[1:]], dtype=np.int64) for p in parts]
-        if len(self.numbers) > known:
-            self._learn(list(islice(self.numbers, known, None)))
+        cut = [t.partition(" ") for t in texts]
+        rest = self.spaced.batch([after for _, _, after in cut])
         out = []
-        for text, part, code in zip(texts, parts, codes, strict=True):
-            n = self.count[code]
-            if not part[0] or part[0][-1].isspace() or (len(n) and n.min() < 0):
+        for text, (head, space, _), ids in zip(texts, cut, rest, strict=True):
+            if not space or head[-1:].isspace():
                 out.append(self.whole(text))
-                continue
-            at = np.repeat(self.first[code] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            out.append(np.concatenate([self.whole(part[0]), self.ids[at]]))
+            else:
+                out.append(np.concatenate([self.whole(head), ids]))
         return out
 
 
-def _cut(path: str, window: int):
+def _cut(folder: str, window: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = Tokenizer(path)
+        coder = Tokenizer(folder)
         for batch in batches:
             for low in range(0, batch.num_rows, 2000):
                 part = batch.slice(low, 2000)
@@ -184,9 +153,9 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW
     ``tokenizer_dir`` holds the vocabulary and defaults to TOKENIZER_DIR.
     """
     spark = docs.sparkSession
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    pieces = stored(texts.mapInArrow(_cut(path, window), _PIECE), "packing-pieces")
+    pieces = stored(texts.mapInArrow(_cut(folder, window), _PIECE), "packing-pieces")
     counts = pieces.filter(F.col("length") < window).groupBy("length").count().collect()  # at most one row per length
     histogram = np.zeros(window, dtype=np.int64)
     for row in counts:
