@@ -278,13 +278,13 @@ def entity_quarterly_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expense_stats(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Statistics per company name and state, also written as a CSV folder ``target``/stats_csv."""
+    """Statistics per company name and state, also written as a new CSV version below ``target``/stats_csv."""
     from ..sources import stage_csv
     from .sizing import durable
 
     stats = durable(reports.expense_stats(_consolidated(spark, root)))
-    stage_csv.write_csv(stats.toDF(*[c.upper() for c in stats.columns]),
-                        f"{_place(spark, 'expense_stats', target)}/stats_csv")
+    stage_csv.publish_csv(stats.toDF(*[c.upper() for c in stats.columns]),
+                          f"{_place(spark, 'expense_stats', target)}/stats_csv")
     return stats
 
 

@@ -25,6 +25,8 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 _BOM = b"\xef\xbb\xbf"
 _CHUNK = 1 << 20
+# Stands for a carriage return that ends no record; decoded text never holds it.
+_LONE_CR = "\udc0d"
 # Descriptions may carry notes thousands of characters long; allow any field size.
 csv.field_size_limit(min(sys.maxsize, 1 << 30))
 
@@ -61,11 +63,21 @@ def detect_encoding(open_stream: Callable[[], BinaryIO]) -> str:
 
 def iter_records(open_stream: Callable[[], BinaryIO], encoding: str) -> Iterator[list[str]]:
     """Yield every non-blank record of the file as a list of raw field strings."""
+    lone = False
+
+    def lines(text: io.TextIOWrapper) -> Iterator[str]:
+        nonlocal lone
+        for line in text:
+            end = 2 if line.endswith("\r\n") else line.endswith("\n")
+            if "\r" in (body := line[:len(line) - end]):
+                lone, line = True, body.replace("\r", _LONE_CR) + line[len(line) - end:]
+            yield line
+
     with open_stream() as raw:
-        text = io.TextIOWrapper(_skip_bom(raw), encoding=encoding, newline="")
-        for record in csv.reader(text, delimiter=";", quotechar='"', doublequote=True, strict=False):
+        text = io.TextIOWrapper(_skip_bom(raw), encoding=encoding, newline="\n")
+        for record in csv.reader(lines(text), delimiter=";", quotechar='"', doublequote=True, strict=False):
             if record:
-                yield record
+                yield [field.replace(_LONE_CR, "\r") for field in record] if lone else record
 
 
 def normalize_header(names: list[str]) -> list[str]:

@@ -25,8 +25,12 @@ _NOT_MARKUP = (
 )
 # An <a> start tag, attributes included (quoted values may hold '>').
 _ANCHOR = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
-# The href attribute value: double-quoted, single-quoted or bare.
-_HREF = r"""(?is)[\s/]href\s*=\s*("[^"]*"|'[^']*'|[^\s"'=<>`]+)"""
+# The href attribute's value: double-quoted, single-quoted or bare. Other attributes before it are
+# stepped over whole, so that their values are not searched.
+_HREF = (
+    r"""(?is)^<a(?:[\s/]*+(?!href\s*=)[^\s/>="']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"']++))?+)*+"""
+    r"""[\s/]*+href\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)"""
+)
 
 
 @F.pandas_udf(StringType())

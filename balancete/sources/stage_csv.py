@@ -66,26 +66,25 @@ def stage_rows(enriched: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` in the stage file's CSV format into a new folder."""
-    rows.write.options(**_WRITE_OPTIONS).mode("errorifexists").csv(path)
-
-
-def export_stage_csv(enriched: DataFrame, stage_dir: str) -> str:
-    """Write a new version of the stage CSV and publish it; returns the version folder.
+def publish_csv(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` in the stage file's CSV format as a new version below ``folder``; returns its folder.
 
     An empty input still produces a file holding just the header.
     """
-    spark = enriched.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
-    path = f"{stage_dir.rstrip('/')}/{version}"
-    write_csv(stage_rows(enriched), path)
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
-        f"{stage_dir.rstrip('/')}/_versions")
+    path = f"{folder.rstrip('/')}/{version}"
+    rows.write.options(**_WRITE_OPTIONS).mode("errorifexists").csv(path)
+    rows.sparkSession.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").text(
+        f"{folder.rstrip('/')}/_versions")
     return path
 
 
+def export_stage_csv(enriched: DataFrame, stage_dir: str) -> str:
+    """Write a new version of the stage CSV and publish it; returns the version folder."""
+    return publish_csv(stage_rows(enriched), stage_dir)
+
+
 def latest_version(spark: SparkSession, stage_dir: str) -> str:
     """Folder of the most recently published stage version."""
     versions = spark.read.text(f"{stage_dir.rstrip('/')}/_versions")

@@ -114,3 +114,13 @@ def test_reconcile_periods_against_brute_force(spark):
         "2T2025": (0, Decimal("0.00"), 1, Decimal("4.00"), 1, Decimal("4.00")),
         None: (1, Decimal("5.00"), 1, Decimal("5.00"), 0, Decimal("0.00")),
     }
+
+
+def test_only_line_feeds_end_a_record():
+    import io
+
+    from balancete.sources.delimited import iter_records
+
+    text = b'A;B\r\n1\r2;x\r\n\n"q\r\nr";"s\rt"\nlast\r;y\r'
+    assert list(iter_records(lambda: io.BytesIO(text), "utf-8")) == [
+        ["A", "B"], ["1\r2", "x"], ["q\r\nr", "s\rt"], ["last\r", "y\r"]]

@@ -39,8 +39,10 @@ def test_consolidation_of_archives_writes_quarantine_and_rows_per_member(spark,
 
 
 def test_statistics_are_written_with_upper_case_headers(spark, root, scratch_dir):
-    stats = jobs.expense_stats(spark, root, scratch_dir).collect()
-    written = spark.read.options(header=True, sep=";", escape='"').csv(f"{scratch_dir}/stats_csv")
+    jobs.expense_stats(spark, root, scratch_dir)
+    stats = jobs.expense_stats(spark, root, scratch_dir).collect()  # takes the place of the first run's file
+    written = spark.read.options(header=True, sep=";", escape='"').csv(
+        stage_csv.latest_version(spark, f"{scratch_dir}/stats_csv"))
     assert written.columns == [c.upper() for c in stats[0].asDict()]
     assert sorted(r["TOTAL_DESPESAS"] for r in written.collect()) == sorted(str(r["total_despesas"]) for r in stats)
 

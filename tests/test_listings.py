@@ -19,6 +19,8 @@ TRICKY_HTML = """<html><body>
 <a class='x' href='single.zip'>s</a>
 <a href=bare.zip>b</a>
 <a href="q?a=1&amp;b=2">amp</a>
+<a title="not a link href=fake.zip" name=x>t</a><a data-href="no/" title='a "b" href=no' href = "after.zip">t</a>
+<a href=?C=N;O=D>sort</a>
 <img src="i.png"><link href="style.css">
 <a href="dup/">d</a><a href="dup/">d</a>
 </body></html>"""
@@ -27,7 +29,8 @@ TRICKY_HTML = """<html><body>
 def test_extract_links(spark):
     pages = pages_df(spark, {ROOT: (200, TRICKY_HTML), ROOT + "bad/": (503, '<a href="x/">x</a>')})
     got = [(r.pos, r.href) for r in extract_links(pages).orderBy("pos").collect()]
-    assert got == [(1, "Upper.zip"), (2, "single.zip"), (3, "bare.zip"), (4, "q?a=1&b=2"), (5, "dup/"), (6, "dup/")]
+    assert got == [(1, "Upper.zip"), (2, "single.zip"), (3, "bare.zip"), (4, "q?a=1&b=2"), (5, "after.zip"), (6, "?C=N;O=D"),
+                   (7, "dup/"), (8, "dup/")]
 
 
 def _fixture_pages(spark):
