@@ -26,6 +26,7 @@ from .store import stored
 from .words import GAP, text_key
 
 MIN_WORDS = 5
+COMMON = 5000  # line runs that may be so frequent that they are looked up in place
 
 
 def line_sequence(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -79,8 +80,14 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", min_words: int = MIN_
     lines = stored(line_sequence(docs, id_col), "line-sequence")
     suffixes = stored(counted_runs(lines, min_words), "line-suffixes")
     place = F.struct("doc", "at")
-    intervals = suffixes.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first < last")
-    marks = suffixes.join(intervals.select("rank", "first"), "rank").filter(place > F.col("first")).groupBy("doc", "at").agg(
+    intervals = suffixes.groupBy("rank").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                             F.count(F.lit(1)).alias("n")).filter("first < last")
+    intervals = stored(intervals.select("rank", "first", "n"), "line-intervals")
+    # At most COMMON ranks can each hold that share of all suffixes: they are broadcast, and only the others shuffled.
+    many = F.col("n") > suffixes.count() / COMMON
+    common = suffixes.join(F.broadcast(intervals.filter(many)), "rank", "left")
+    others = common.filter("n is null").select(*suffixes.columns).join(intervals.filter(~many), "rank")
+    marks = common.filter("n is not null").unionByName(others).filter(place > F.col("first")).groupBy("doc", "at").agg(
         F.max(F.col("at") + F.col("length")).alias("end"))
     in_text = Window.partitionBy("doc").orderBy("at")
     covered = (lines.join(marks, ["doc", "at"], "left")

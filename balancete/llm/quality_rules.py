@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .store import stored
 from .words import words_of
 
 MIN_WORDS = 50
@@ -124,5 +125,6 @@ def judge(measured: DataFrame, limits: DataFrame, by: tuple[str, ...] = ("lang",
 def filter_documents(docs: DataFrame, by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """The documents that pass, with their own columns only."""
     inner = docs.select(*[F.col(c).alias(c) for c in by], F.struct("*").alias("_doc"), F.col("text"))
-    measured = measure(inner)
+    # Written once, so that every text is measured once for the fences and the verdict.
+    measured = stored(measure(inner).drop("text"), "quality-documents")
     return judge(measured, fences(measured, by), by).filter("kept").select("_doc.*")

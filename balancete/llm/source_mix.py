@@ -106,10 +106,11 @@ def _taken() -> Column:
 def mix(docs: DataFrame, id_col: str = "doc_id", store: bool = True, **goals) -> DataFrame:
     """Add size, source_size, target and taken (words the mix takes) to every document.
 
+    They take the place of columns of these names.
     ``store`` keeps the measured documents in the checkpoint folder so that
     texts are read once; leave it off where the documents are wide.
     """
-    measured = measure(docs, id_col).withColumn("_id", F.col(id_col))
+    measured = measure(docs.drop("size", "source_size", "target", "taken"), id_col).withColumn("_id", F.col(id_col))
     if store:
         measured = stored(measured.drop("text"), "source-mix-sizes")
     plan = stored(sampling_plan(measured, targets(measured, **goals)), "source-mix-plan")
