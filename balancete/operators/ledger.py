@@ -74,6 +74,17 @@ def claim_lines(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def in_force(lines: DataFrame, refiled: DataFrame) -> DataFrame:
+    """Cleaned lines (with ``restated``) without those that a rectified filing has replaced.
+
+    ``refiled`` has ``reg_key, trimestre`` of every quarter that was filed again, neither
+    null nor empty; of these quarters only the restated lines stay.
+    """
+    pairs = refiled.select(F.col("reg_key").alias("_key"), F.col("trimestre").alias("_quarter"))
+    replaced = ~lines["restated"] & (lines["reg_key"] == pairs["_key"]) & (lines["trimestre"] == pairs["_quarter"])
+    return lines.join(pairs, replaced, "left_anti")
+
+
 def enrich_with_registry(lines: DataFrame, registry: DataFrame) -> DataFrame:
     """Attach registry attributes to every line by its normalised key.
 

@@ -100,3 +100,36 @@ def enrich_as_registered(lines: DataFrame, dimension: DataFrame) -> DataFrame:
         F.when(known, F.col("_modalidade")).otherwise(registry.NOT_AVAILABLE).alias("modalidade"),
         "trimestre", "ano", "valor_despesa", "descricao", "valid_from",
     ).withColumnsRenamed({"_cnpj": "cnpj", "_razao_social": "razao_social"})
+
+
+def registered_quarters(dimension: DataFrame, quarters: DataFrame) -> DataFrame:
+    """``trimestre, reg_ans`` for each of ``quarters`` (column ``trimestre``) and operator registered on its last day."""
+    from ..functions.periods import label_from_index, quarter_index
+
+    last = quarters.agg(F.max(quarter_index("trimestre"))).first()[0]
+
+    def index(day: str) -> Column:
+        return F.year(day) * 4 + F.quarter(day) - 1
+
+    # A period spans whole quarters: from the one its first day lies in to the one before its end.
+    until = F.coalesce(index("valid_to") - 1, F.lit(last))
+    spans = dimension.withColumn("first", index("valid_from")).withColumn("until", until).filter("first <= until")
+    spans = spans.select("reg_ans", F.explode(F.sequence("first", "until")).alias("index")).select(
+        "reg_ans", label_from_index(F.col("index")).alias("trimestre"))
+    return spans.join(quarters, "trimestre", "left_semi").select("trimestre", "reg_ans")
+
+
+def compliance(filed: DataFrame, registered: DataFrame, grace_days: int) -> DataFrame:
+    """Per quarter and operator: whether it was registered, its lines, the first landing, and on_time, late or missing.
+
+    ``filed`` has ``trimestre, reg_ans, lines, first_loaded_at``, one row per quarter and operator.
+    """
+    from ..functions.periods import quarter_end
+
+    known = registered.withColumn("registered", F.lit(True))
+    deadline = quarter_end("trimestre") + F.make_interval(days=F.lit(grace_days))
+    status = (F.when(F.col("lines").isNull(), "missing").when(F.col("first_loaded_at") > deadline, "late")
+              .otherwise("on_time"))
+    return known.join(filed, ["trimestre", "reg_ans"], "full_outer").select(
+        "trimestre", "reg_ans", F.coalesce("registered", F.lit(False)).alias("registered"),
+        F.coalesce("lines", F.lit(0).cast("long")).alias("lines"), "first_loaded_at", status.alias("status"))

@@ -87,6 +87,11 @@ def _lookup(registry_df, materialized: bool) -> DataFrame:
 
 # ------------------------------------------------------------------ consolidation
 
+def enriched(claims: DataFrame, registry_df: DataFrame | RegistryBuild, materialized: bool = True) -> DataFrame:
+    """Claim rows with their operator's registry data (and ``matched``)."""
+    return ledger.enrich_with_registry(claims, _lookup(registry_df, materialized))
+
+
 def consolidate_lines(lines: DataFrame, registry_df: DataFrame | RegistryBuild, keep: tuple[str, ...] = (),
                       materialized: bool = True) -> DataFrame:
     """Landed ledger lines -> enriched claim-expense rows (with ``matched``).
@@ -98,7 +103,7 @@ def consolidate_lines(lines: DataFrame, registry_df: DataFrame | RegistryBuild,
     extra = tuple(k for k in keep if k not in ("folder", "file_name", "line_no"))
     cleaned = ledger.clean_ledger_lines(lines, keep=extra)
     claims = ledger.claim_lines(cleaned, keep=keep)
-    return ledger.enrich_with_registry(claims, _lookup(registry_df, materialized))
+    return enriched(claims, registry_df, materialized)
 
 
 def unpack_chosen_archives(raw_zone: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
@@ -118,4 +123,4 @@ def consolidate_records(records: DataFrame, registry_df: DataFrame | RegistryBui
     """Landed archive records -> enriched claim-expense rows (with ``matched``)."""
     cleaned = ledger.clean_records(records, keep=keep)
     claims = ledger.claim_lines(cleaned, keep=keep)
-    return ledger.enrich_with_registry(claims, _lookup(registry_df, materialized))
+    return enriched(claims, registry_df, materialized)

@@ -176,6 +176,24 @@ def consolidate_landed_lines(spark: SparkSession, root: str, target: str | None
     return ledger_ops.consolidated_view(table)
 
 
+def consolidate_in_force(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Consolidated claims without double counting: each landed line once, rectified filings in place of replaced ones.
+
+    Writes ``table`` into ``target``, which must not hold an earlier run.
+    """
+    from ..functions.periods import folder_is_rectified
+    from .sizing import lookup_side
+
+    lines = ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root)).withColumn(
+        "restated", folder_is_rectified("folder"))
+    refiled = lines.filter("restated and reg_key <> '' and trimestre is not null").select("reg_key", "trimestre").distinct()
+    kept = ledger_ops.in_force(lines.filter("is_claim"), lookup_side(refiled))
+    once = ledger_ops.claim_lines(kept.dropDuplicates(["folder", "file_name", "line_no"]))
+    out = f"{_place(spark, 'claims_in_force', target)}/table"
+    ledger_ops.consolidated_view(etl.enriched(once, _registry_build(spark, root))).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def match_audit(spark: SparkSession, root: str) -> DataFrame:
     return reports.match_audit(_enriched(spark, root))
 
@@ -373,6 +391,22 @@ def consolidate_as_registered(spark: SparkSession, root: str) -> DataFrame:
     return registry_history.enrich_as_registered(claims, lookup_side(versioned_operator_dimension(spark, root)))
 
 
+def filing_compliance(spark: SparkSession, root: str, grace_days: int = 90) -> DataFrame:
+    """Per quarter, which operators filed on time, late or not at all, and which filed without being registered."""
+    from ..functions.periods import QUARTER_LABEL
+    from .sizing import durable
+
+    cleaned = ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root), keep=("loaded_at",))
+    # Copies of a line count once; the first step also spreads an operator that holds very many lines.
+    once = cleaned.filter(F.col("trimestre").rlike(QUARTER_LABEL)).groupBy(
+        "trimestre", "reg_key", "folder", "file_name", "line_no").agg(F.min("loaded_at").alias("loaded_at"))
+    filed = durable(once.groupBy("trimestre", F.col("reg_key").alias("reg_ans")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("loaded_at").alias("first_loaded_at")))
+    registered = registry_history.registered_quarters(
+        versioned_operator_dimension(spark, root).filter("reg_ans <> ''"), filed.select("trimestre").distinct())
+    return registry_history.compliance(filed.filter("reg_ans <> ''"), registered, grace_days)
+
+
 # ------------------------------------------------------------------ listings
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:

@@ -44,3 +44,25 @@ def test_restated_quarters_show_both_totals(spark, scratch_dir):
     assert sorted(map(tuple, found), key=str) == sorted([
         ("1", "4T2024", 2, 1, Decimal(15), Decimal(12), Decimal(-3)),
         (None, "4T2024", 0, 1, Decimal(0), Decimal(-3), Decimal(-3))], key=str)
+
+
+def test_rectified_filings_replace_earlier_ones(spark, scratch_dir):
+    from balancete.operators import ledger as ledger_ops
+    from balancete.functions.periods import folder_is_rectified
+
+    rows = [("2024_4T2024", "1", "4", "EVENTOS", "10"), ("2024_4T2024_complementar", "1", "4", "EVENTOS", "5"),
+            ("2024_4T2024_retificado", "01", "4", "EVENTOS", "12"), ("2024_4T2024", "2", "4", "EVENTOS", "1"),
+            ("2024_4T2024_retificado", "2", "4", "RECEITA", "9"), ("2024_4T2024", None, "4", "EVENTOS", "7"),
+            ("2024_4T2024_retificado", None, "4", "EVENTOS", "8"), ("2024_3T2024", "1", "4", "EVENTOS", "3")]
+    lines = ledger_ops.clean_ledger_lines(spark.read.parquet(ledger(spark, scratch_dir, rows) + "/ledger_lines.parquet"))
+    lines = lines.withColumn("restated", folder_is_rectified("folder"))
+    refiled = lines.filter("restated and reg_key <> ''").select("reg_key", "trimestre").distinct()
+    kept = ledger_ops.in_force(lines, refiled).filter("is_claim")
+    assert sorted(int(r["valor"]) for r in kept.collect()) == [3, 7, 8, 12]
+
+
+def test_claims_in_force_count_no_line_twice(spark, data_dir):
+    top = f"{data_dir}/sf0.001"
+    found, every = jobs.consolidate_in_force(spark, top), jobs.consolidate_landed_lines(spark, top)
+    assert found.columns == every.columns and 0 < found.count() < every.count()
+    assert found.exceptAll(every).isEmpty()

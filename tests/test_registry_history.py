@@ -70,6 +70,15 @@ def test_lines_take_the_version_in_force_at_quarter_end(spark, root):
     assert all(r["valor_despesa"] in (Decimal(10), Decimal(1)) for r in jobs.consolidate_as_registered(spark, root).collect())
 
 
+def test_filings_are_on_time_late_or_missing(spark, root):
+    found = {(r["trimestre"], r["reg_ans"]): (r["registered"], r["lines"], r["status"])
+             for r in jobs.filing_compliance(spark, root).collect()}
+    assert found == {  # every line landed on 2025-12-01; one was landed twice
+        ("4T2023", "1"): (False, 1, "late"), ("1T2024", "1"): (True, 1, "late"), ("1T2024", "2"): (True, 0, "missing"),
+        ("2T2024", "1"): (True, 1, "late"), ("2T2024", "2"): (False, 1, "late"), ("4T2024", "1"): (True, 1, "late"),
+        ("4T2024", "2"): (True, 0, "missing"), ("1T2026", "1"): (True, 1, "on_time"), ("1T2026", "2"): (True, 1, "on_time")}
+
+
 def test_versions_on_a_snapshot_day_are_that_snapshot(spark, data_dir):
     """On the sample tables: periods never overlap, and each old value of a change is the new one before it."""
     top = f"{data_dir}/sf0.001"
