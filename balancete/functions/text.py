@@ -43,6 +43,13 @@ def clean_tax_id(col: Column | str) -> Column:
     return F.coalesce(F.nullif(digits, F.lit("")), F.nullif(strip_unicode(col), F.lit("")))
 
 
+def readable(col: Column | str) -> Column:
+    """Text whose UTF-8 bytes were once read as Latin-1 set right (``MÃ©dico`` -> ``Médico``); other text as it is."""
+    c = _c(col)
+    narrow = F.when(~c.rlike(r"[^\x00-\xFF]"), c)
+    return F.coalesce(F.try_validate_utf8(F.encode(narrow, "ISO-8859-1").cast("string")), c)
+
+
 def empty_to_null(col: Column | str) -> Column:
     return F.nullif(_c(col), F.lit(""))
 

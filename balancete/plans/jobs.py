@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ledger as ledger_ops
-from ..operators import accounts, listings, registry, registry_history, reports
+from ..operators import accounts, development, listings, registry, registry_history, reports, soundness
 from ..sources import archives, tables
 from ..sources.html import extract_links as _extract_links
 from . import etl
@@ -153,6 +153,67 @@ def _claims_with_account(spark: SparkSession, root: str) -> DataFrame:
     return ledger_ops.clean_ledger_lines(raw, keep=("conta",)).filter("is_claim")
 
 
+def _lines_in_force(lines: DataFrame, keep: tuple = (), claims_only: bool = False) -> DataFrame:
+    """Cleaned lines, each once, without those that a rectified filing has replaced."""
+    from ..functions.periods import folder_is_rectified
+    from .sizing import lookup_side
+
+    cleaned = ledger_ops.clean_ledger_lines(lines, keep=keep).withColumn("restated", folder_is_rectified("folder"))
+    refiled = cleaned.filter("restated and reg_key <> '' and trimestre is not null").select("reg_key", "trimestre").distinct()
+    kept = ledger_ops.in_force(cleaned.filter("is_claim") if claims_only else cleaned, lookup_side(refiled))
+    return kept.dropDuplicates(["folder", "file_name", "line_no"])
+
+
+def balance_rollforward(spark: SparkSession, root: str) -> DataFrame:
+    """Every operator's accounts rolled forward, checked against the closing balance of the quarter before."""
+    from ..functions.money import parse_amount
+    from ..functions.text import strip_unicode
+
+    opening = parse_amount("vl_saldo_inicial").getField("valor").alias("inicial")
+    account = strip_unicode("cd_conta_contabil").alias("conta")
+    lines = _lines_in_force(tables.ledger_lines(spark, root), keep=(account, opening))
+    return accounts.rollforward(lines)
+
+
+def chart_of_accounts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The account dimension: names, hierarchy and use of every account code.
+
+    Writes ``accounts`` into ``target``, which must not hold an earlier run.
+    """
+    from .sizing import durable
+
+    out = f"{_place(spark, 'chart_of_accounts', target)}/accounts"
+    described = durable(accounts.described_accounts(tables.ledger_lines(spark, root)))
+    accounts.chart_of_accounts(described).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def project_final_claims(spark: SparkSession, root: str, now: str = "4T2025") -> DataFrame:
+    """Claim totals per quarter as late filings landed, and as they will end, seen from the quarter ``now``."""
+    from ..functions.periods import folder_is_rectified
+
+    cleaned = ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root), keep=("loaded_at",))
+    return development.projected_totals(cleaned.filter(F.col("is_claim") & ~folder_is_rectified("folder")), now)
+
+
+def quarantine_ledger_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Set aside unsound ledger lines; one row per line and reason.
+
+    Writes ``sound`` (lines as landed, each once) and ``quarantine`` (the others, with
+    their faults and copies) into ``target``, which must not hold an earlier run.
+    """
+    from .sizing import lookup_side
+
+    out = _place(spark, "ledger_gate", target)
+    build = _registry_build(spark, root)
+    known = lookup_side(build.registry, materialize=False, size=(build.rows, build.size))
+    checked = soundness.with_faults(tables.ledger_lines(spark, root), known)
+    soundness.sound_lines(checked).write.parquet(f"{out}/sound")
+    soundness.quarantined_lines(checked).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine").select(
+        "folder", "file_name", "line_no", F.explode("faults").alias("reason"), "copies")
+
+
 def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
     """Claims as first filed and as restated, for every operator's quarter that was filed again."""
     from ..functions.periods import folder_is_rectified
@@ -181,14 +242,7 @@ def consolidate_in_force(spark: SparkSession, root: str, target: str | None = No
 
     Writes ``table`` into ``target``, which must not hold an earlier run.
     """
-    from ..functions.periods import folder_is_rectified
-    from .sizing import lookup_side
-
-    lines = ledger_ops.clean_ledger_lines(tables.ledger_lines(spark, root)).withColumn(
-        "restated", folder_is_rectified("folder"))
-    refiled = lines.filter("restated and reg_key <> '' and trimestre is not null").select("reg_key", "trimestre").distinct()
-    kept = ledger_ops.in_force(lines.filter("is_claim"), lookup_side(refiled))
-    once = ledger_ops.claim_lines(kept.dropDuplicates(["folder", "file_name", "line_no"]))
+    once = ledger_ops.claim_lines(_lines_in_force(tables.ledger_lines(spark, root), claims_only=True))
     out = f"{_place(spark, 'claims_in_force', target)}/table"
     ledger_ops.consolidated_view(etl.enriched(once, _registry_build(spark, root))).write.parquet(out)
     return spark.read.parquet(out)
