@@ -9,8 +9,8 @@ learned online, in small steps over texts the tables were not counted from. A
 last table refines the mixed probability by how it fared. The product over all
 bits is a probability of the text.
 
-Spark counts contexts in all training texts but one in ``MIX_SHARE``, which
-teach the mixing. Tables have a fixed number of slots, so the model that every
+Spark counts contexts in all training texts. One in ``MIX_SHARE`` of them teaches
+the mixing first and is counted afterwards. Tables have a fixed number of slots, so the model that every
 task receives is bounded (``SLOTS`` * 2 bytes), whatever the corpus. The words'
 own counts, for the unigram score given for comparison, grow with the corpus
 and are joined; only words making up at least 1/``COMMON`` of all tokens, of
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from .store import stored
 from .textbytes import hashed_words, mixed, run_hashes, text_bytes
 
-LENGTHS = (2, 3, 5)  # of the byte contexts
+LENGTHS = (1, 2, 3, 4, 5, 6)  # of the byte contexts
 ORDERS = LENGTHS[-1] + 1
 SLOTS = 1 << 24
 BLOCKS = 256
@@ -162,12 +162,16 @@ class Model:
     """Context tables with the mixing weights and the refining table."""
 
     def __init__(self, blocks: dict[int, bytes]):
+        self.load(blocks)
+        self.weights = np.full((len(LENGTHS) + 2, GATES), 0.3, np.float32)
+        self.refined = np.zeros((2, GATES * BUCKETS))
+
+    def load(self, blocks: dict[int, bytes]) -> None:
+        """Take over the predictions of these blocks of slots; others are not seen."""
         size = SLOTS // BLOCKS
         self.odds = np.zeros(SLOTS, np.float16)
         for block, data in blocks.items():
             self.odds[block * size:(block + 1) * size] = np.frombuffer(data, np.float16)
-        self.weights = np.full((len(LENGTHS) + 2, GATES), 0.3, np.float32)
-        self.refined = np.zeros((2, GATES * BUCKETS))
 
     def predict(self, keys: np.ndarray) -> Iterator[tuple]:
         """For each bit: the contexts' predictions, the gate, the mixed log odds and the bit itself."""
@@ -241,10 +245,15 @@ def train(texts: DataFrame, mixing: DataFrame) -> Model:
     """A model counted from ``texts`` whose weights are learned from ``mixing`` (each a single text column)."""
     sc = texts.sparkSession.sparkContext
     # Each task writes a whole table of counts, so many small partitions are counted together.
-    texts = texts.coalesce(4 * sc.defaultParallelism)
-    counts = stored(texts.mapInArrow(_count_contexts, _SCHEMA_COUNTS), "context-counts")
-    tables = counts.repartition(BLOCKS // 4, "block").mapInArrow(_add_tables, _SCHEMA_COUNTS)
-    blocks = {row["block"]: bytes(row["counts"]) for row in stored(tables, "context-tables").toLocalIterator()}
+    def counted(part: DataFrame, tasks: int) -> DataFrame:
+        return stored(part.coalesce(tasks).mapInArrow(_count_contexts, _SCHEMA_COUNTS), "context-counts")
+
+    def tables(counts: DataFrame) -> dict[int, bytes]:
+        added = counts.repartition(BLOCKS // 4, "block").mapInArrow(_add_tables, _SCHEMA_COUNTS)
+        return {row["block"]: bytes(row["counts"]) for row in stored(added, "context-tables").toLocalIterator()}
+
+    counts = counted(texts, 4 * sc.defaultParallelism)
+    blocks = tables(counts)
     model, sent = Model(blocks), sc.broadcast(blocks)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,6 +273,7 @@ def train(texts: DataFrame, mixing: DataFrame) -> Model:
         weights = model.weights.size
         model.weights = (np.reshape(values[:weights], model.weights.shape) / values[-1]).astype(np.float32)
         model.refined = np.reshape(values[weights:-1], model.refined.shape)
+        model.load(tables(counts.union(counted(mixing, sc.defaultParallelism))))
     return model
 
 
