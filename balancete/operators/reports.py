@@ -174,11 +174,11 @@ def quarter_over_quarter_growth(totals: DataFrame) -> DataFrame:
     """Growth of each operator from one calendar quarter to the next one."""
     t = totals.filter(F.col("reg_ans").isNotNull() & F.col("trimestre").rlike(QUARTER_LABEL)).select(
         "reg_ans", "trimestre", "total", quarter_index("trimestre").alias("qi"))
-    prev = t.select("reg_ans", (F.col("qi") + 1).alias("qi"),
-                    F.col("trimestre").alias("prev_trimestre"), F.col("total").alias("prev_total"))
-    j = t.join(prev, ["reg_ans", "qi"])
-    pct = percent_change("prev_total", "total")
-    return j.select("reg_ans", "trimestre", "prev_trimestre", "prev_total", "total", pct.alias("growth_pct"))
+    before = Window.partitionBy("reg_ans").orderBy("qi")
+    earlier = [F.lag(c).over(before).alias(f"prev_{c}") for c in ("qi", "trimestre", "total")]
+    pairs = t.select("*", *earlier).filter(F.col("prev_qi") == F.col("qi") - 1)
+    return pairs.select("reg_ans", "trimestre", "prev_trimestre", "prev_total", "total",
+                        percent_change("prev_total", "total").alias("growth_pct"))
 
 
 def restatement_impact(claims: DataFrame) -> DataFrame:

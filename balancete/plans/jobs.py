@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.taxid import cnpj_is_valid
 from ..operators import ledger as ledger_ops
 from ..operators import accounts, development, listings, registry, registry_history, reports, soundness
 from ..sources import archives, tables
@@ -411,9 +412,7 @@ def tax_id_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_company_stats(spark: SparkSession, root: str) -> DataFrame:
     """Expense statistics restricted to operators whose tax id passes the check digits."""
-    valid = validate_tax_ids(spark, root).filter(F.col("valid")).select("reg_ans")
-    rows = _consolidated(spark, root).join(valid, "reg_ans", "left_semi")
-    return reports.expense_stats(rows)
+    return reports.expense_stats(_consolidated(spark, root).filter(cnpj_is_valid("cnpj")))
 
 
 def _snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -683,34 +682,41 @@ def incremental_archive_ingest(spark: SparkSession, root: str, target: str | Non
         tables.raw_zone(spark, root), _registry(spark, root), _place(spark, "incremental", target))
 
 
-def refresh_all(spark: SparkSession, root: str) -> DataFrame:
-    """The whole chain: manifest, registry, consolidation, statistics, star-schema load, reports.
+def refresh_all(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The whole chain: manifest, registry, archives, landed lines, statistics, star-schema load, reports.
 
-    Returns one row per step with the rows it produced.
+    The star schema is loaded from the landed lines; the archives are consolidated
+    beside them. Writes what each consolidation promises into ``archives`` and
+    ``lines`` below ``target``, which must not hold an earlier run. Returns one row
+    per step with the rows it produced.
     """
-    manifest = archive_manifest(spark, root).count()
-    reg = _registry(spark, root)
-    enriched = etl.consolidate_lines(tables.ledger_lines(spark, root), reg)
-    from ..sources import stage_csv
     from . import warehouse
-    from .sizing import durable, work_dir
+    from .sizing import work_dir
 
-    enriched = durable(enriched)
-    stage_csv.export_stage_csv(enriched, work_dir(spark, "stage_csv"))
-    consolidated = ledger_ops.consolidated_view(enriched)
-    stats = reports.expense_stats(consolidated)
-    facts, dim = ledger_ops.fact_rows(enriched), ledger_ops.dimension_rows(enriched)
+    out = _place(spark, "refresh", target)
+    manifest = archive_manifest(spark, root).count()
+    build = _registry_build(spark, root)
+    records = _landed(spark, root, f"{out}/archives")
+    unpacked = _published(etl.consolidate_records(records, build), f"{out}/archives")
+    landed = _published(etl.consolidate_lines(tables.ledger_lines(spark, root), build), f"{out}/lines")
     loaded = {r["table_name"]: r["rows"] for r in warehouse.load_star_schema(
-        dim, facts, stats, WAREHOUSE_DATABASE, work_dir(spark, "warehouse")).collect()}
+        ledger_ops.dimension_rows(landed), ledger_ops.fact_rows(landed),
+        reports.expense_stats(ledger_ops.consolidated_view(landed)),
+        WAREHOUSE_DATABASE, work_dir(spark, "warehouse")).collect()}
+    found = reports.star_schema_reports(
+        spark.table(f"{WAREHOUSE_DATABASE}.despesas"), spark.table(f"{WAREHOUSE_DATABASE}.operadoras"))
+    rows = {r["report"]: r["rows"] for r in found.groupBy("report").agg(
+        F.count_distinct("position").alias("rows")).collect()}  # three reports
     steps = [
         ("archive_manifest", manifest),
-        ("build_registry", reg.count()),
+        ("build_registry", build.rows),
+        ("land_archive_records", records.count()),
+        ("archive_rejects", spark.read.parquet(f"{out}/archives/quarantine").count()),
+        ("consolidate_expenses", unpacked.count()),
         ("consolidate_landed_lines", loaded["despesas"]),
         ("expense_stats", loaded["despesas_agregadas"]),
         ("dimension_operators", loaded["operadoras"]),
-        ("top_growth", reports.top_growth(facts, dim).count()),
-        ("top_regions", reports.top_regions(facts, dim).count()),
-        ("count_above_average", reports.count_above_average(facts).count()),
+        *[(report, rows.get(report, 0)) for report in ("top_growth", "top_regions", "count_above_average")],
     ]
     return spark.createDataFrame(steps, "step string, rows bigint")
 
