@@ -9,6 +9,7 @@ import pytest
 from balancete.operators import accounts, development, soundness
 from balancete.operators.ledger import clean_ledger_lines
 from balancete.plans import jobs
+from balancete.sources import tables
 from inputs import LEDGER_SCHEMA, T0
 
 VALID, INVALID = "11222333000181", "11222333000180"
@@ -114,3 +115,13 @@ def test_chart_covers_every_account_of_the_ledger(spark, data_dir):
     kept = jobs.claim_account_totals(spark, root).select("cd_conta_contabil").filter("cd_conta_contabil <> ''").distinct()
     assert found.filter("claim_lines > 0").count() == kept.count() > 0
     assert found.agg({"lines": "sum"}).first()[0] > 0
+
+
+def test_tasks_that_look_for_copies_grow_in_number_with_the_ledger(spark, scratch_dir, monkeypatch):
+    lines = lines_df(spark, [{} for _ in range(60)])
+    lines.union(lines.filter("line_no < 5")).write.parquet(f"{scratch_dir}/ledger_lines.parquet")
+    monkeypatch.setattr(tables, "LINES_PER_TASK", 5)
+    assert tables.ledger_lines_together(spark, scratch_dir).rdd.getNumPartitions() == 13
+    found = jobs.duplicate_ledger_lines(spark, scratch_dir)
+    assert found.rdd.getNumPartitions() == 13
+    assert sorted((r["line_no"], r["copies"]) for r in found.collect()) == [(i, 2) for i in range(5)]
