@@ -47,7 +47,8 @@ def with_faults(lines: DataFrame, registry: DataFrame) -> DataFrame:
         "date_outside_period": period_ok & (F.year(date) * 4 + F.quarter(date) - 1 != quarter_index("trimestre")),
     }
     faults = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
-    return rows.select("_line.*", faults.alias("faults"))
+    # The columns that name a line are taken as they are, so Spark knows that copies already stand together.
+    return rows.select(*[c if c in LINE else F.col("_line")[c].alias(c) for c in lines.columns], faults.alias("faults"))
 
 
 def sound_lines(checked: DataFrame) -> DataFrame:

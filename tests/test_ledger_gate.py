@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from balancete.operators import accounts, development, soundness
 from balancete.operators.ledger import clean_ledger_lines
@@ -125,3 +126,12 @@ def test_tasks_that_look_for_copies_grow_in_number_with_the_ledger(spark, scratc
     found = jobs.duplicate_ledger_lines(spark, scratch_dir)
     assert found.rdd.getNumPartitions() == 13
     assert sorted((r["line_no"], r["copies"]) for r in found.collect()) == [(i, 2) for i in range(5)]
+
+
+def test_checked_lines_stay_where_their_copies_are(spark, scratch_dir, capsys):
+    lines_df(spark, [{"reg_ans": None}]).write.parquet(f"{scratch_dir}/ledger_lines.parquet")
+    registry = spark.createDataFrame([("1", VALID)], "reg_ans string, cnpj string")
+    checked = soundness.with_faults(tables.ledger_lines_together(spark, scratch_dir), F.broadcast(registry))
+    for split in (soundness.sound_lines(checked), soundness.quarantined_lines(checked)):
+        split.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
